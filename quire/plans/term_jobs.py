@@ -42,8 +42,9 @@ def document_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def sentence_tf_idf(c: Corpus, parties: list[str] | None = None) -> DataFrame:
-    toks = c.sentence_tokens(parties=parties).filter(F.col("party").isNotNull())
+def sentence_tf_idf(c: Corpus, parties: list[str] | None = None, toks: DataFrame | None = None) -> DataFrame:
+    toks = toks if toks is not None else c.sentence_tokens(parties=parties)
+    toks = toks.filter(F.col("party").isNotNull())
     return terms.tf_idf(terms.term_counts(toks, ["party"]), "party")
 
 
@@ -66,9 +67,9 @@ def top_terms_per_group(spark: SparkSession, tables_dir: str, k: int = 50) -> Da
     return top_terms(tf_idf(spark, tables_dir), k)
 
 
-def vocabulary(c: Corpus, party_a: str, party_b: str, k: int = 50) -> DataFrame:
+def vocabulary(c: Corpus, party_a: str, party_b: str, k: int = 50, toks: DataFrame | None = None) -> DataFrame:
     """``word, feature_index``: the merged top-``k`` TF-IDF words of two parties."""
-    chosen = top_terms(sentence_tf_idf(c, [party_a, party_b]), k).select("word").distinct()
+    chosen = top_terms(sentence_tf_idf(c, [party_a, party_b], toks), k).select("word").distinct()
     return chosen.withColumn("feature_index", (F.row_number().over(Window.orderBy("word")) - 1).cast("int"))
 
 
@@ -77,9 +78,9 @@ def predictor_vocabulary(spark: SparkSession, tables_dir: str, party_a: str, par
     return vocabulary(Corpus(spark, tables_dir), party_a, party_b, k)
 
 
-def feature_rows(c: Corpus, party_a: str, party_b: str, vocab: DataFrame) -> DataFrame:
+def feature_rows(c: Corpus, party_a: str, party_b: str, vocab: DataFrame, toks: DataFrame | None = None) -> DataFrame:
     """Every sentence of the two parties with a token: ``indices``/``counts`` of predictors."""
-    toks = c.sentence_tokens(parties=[party_a, party_b])
+    toks = toks if toks is not None else c.sentence_tokens(parties=[party_a, party_b])
     tagged = toks.join(F.broadcast(vocab), "word", "left")
     grouped = tagged.groupBy("doc_id", "unit_no", "party").agg(F.collect_list("feature_index").alias("_f"))
     indices = F.array_sort(F.array_distinct("_f"))
