@@ -9,6 +9,7 @@ cleaning deletes '_', so compounding comes after it.
 
 from __future__ import annotations
 
+import functools
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,37 @@ class Corpus:
         return tokens.remove_stop_words(self.sentence_word_tokens(parties, compound), self.stop_lexicon)
 
 
+def default_pair(c: Corpus) -> tuple[str, str]:
+    """The two parties with the most registered manifestos (ties by name).
+
+    Two-party jobs compare these when no parties are named.
+    """
+    top = (
+        c.register.filter(F.col("party").isNotNull())
+        .groupBy("party")
+        .count()
+        .orderBy(F.col("count").desc(), F.col("party"))
+        .limit(2)
+        .collect()
+    )
+    if len(top) < 2:
+        raise ValueError("the register names fewer than two parties")
+    return top[0]["party"], top[1]["party"]
+
+
+def with_default_pair(job):
+    """Let a two-party job be called without naming the parties (see :func:`default_pair`)."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None, *args, **kwargs):
+        if party_a is None or party_b is None:
+            a, b = default_pair(Corpus(spark, tables_dir))
+            party_a, party_b = party_a or a, party_b or (b if (party_a or a) != b else a)
+        return job(spark, tables_dir, party_a, party_b, *args, **kwargs)
+
+    return run
+
+
 def number_units(units: DataFrame, position: str) -> DataFrame:
     """Keep non-empty units; ``unit_no`` is the position assigned before empties left."""
     unit_id = F.when(

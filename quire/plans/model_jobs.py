@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import models, vectors
-from quire.plans.corpus import Corpus
+from quire.plans.corpus import Corpus, with_default_pair
 from quire.plans.term_jobs import feature_rows, label_of, later, vocabulary
 from quire.plans.text_jobs import party_sentence_units
 from quire.session import ensure_checkpoint_dir, new_work_path
@@ -56,7 +56,8 @@ def fit_term_model(c: Corpus, party_a: str, party_b: str, model_dir: str | None
     return fit, design
 
 
-def fit_term_classifier(spark: SparkSession, tables_dir: str, party_a: str, party_b: str, model_dir: str | None = None) -> DataFrame:
+@with_default_pair
+def fit_term_classifier(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Fitted positive-party probability of every term-model sentence, with convergence."""
     c = Corpus(spark, tables_dir)
     fit, design = fit_term_model(c, party_a, party_b, model_dir or new_work_path(spark, "term_model"))
@@ -75,18 +76,21 @@ def _labelled(pred: DataFrame, party_a: str, party_b: str, threshold: float = 0.
     )
 
 
-def predict_label(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def predict_label(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Predicted and actual party of every term-model sentence (threshold 0.5)."""
     return _labelled(fit_term_classifier(spark, tables_dir, party_a, party_b), party_a, party_b)
 
 
-def confusion_matrix(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def confusion_matrix(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Term model predicted-by-actual counts, all four cells present."""
     pred = fit_term_classifier(spark, tables_dir, party_a, party_b)
     return models.confusion(pred, levels_of(party_a, party_b))
 
 
-def accuracy(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def accuracy(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """In-sample share of term-model sentences predicted correctly."""
     labelled = predict_label(spark, tables_dir, party_a, party_b)
     return labelled.agg(
@@ -94,7 +98,8 @@ def accuracy(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -
     ).withColumn("accuracy", F.col("correct") / F.col("n"))
 
 
-def term_model_evaluation(spark: SparkSession, tables_dir: str, party_a: str, party_b: str, output_dir: str | None = None) -> DataFrame:
+@with_default_pair
+def term_model_evaluation(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Confusion counts and accuracy of the term model; predictions and fit facts written."""
     out = output_dir or new_work_path(spark, "term_model_evaluation")
     c = Corpus(spark, tables_dir)
@@ -123,7 +128,8 @@ def trusted_vectors(c: Corpus, dim: int = DIM) -> DataFrame:
     return vectors.validate_word_vectors(c.tables.word_vectors, dim)[0]
 
 
-def attach_word_vectors(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def attach_word_vectors(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Sentence tokens of two parties with their word vectors."""
     c = Corpus(spark, tables_dir)
     toks = c.sentence_tokens(parties=[party_a, party_b])
@@ -141,12 +147,14 @@ def sentence_means(c: Corpus, party_a: str, party_b: str) -> DataFrame:
     )
 
 
-def mean_embeddings(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def mean_embeddings(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Mean word vector of every sentence of two parties with a matched word."""
     return sentence_means(Corpus(spark, tables_dir), party_a, party_b)
 
 
-def embedding_model_input(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def embedding_model_input(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """The embedding design table in long form: one row per sentence and dimension."""
     means = mean_embeddings(spark, tables_dir, party_a, party_b)
     return means.select("doc_id", "unit_no", "label", F.posexplode("vector").alias("p", "value")).select(
@@ -164,32 +172,37 @@ def fit_embedding_model(c: Corpus, party_a: str, party_b: str, model_dir: str |
     return fit, means
 
 
-def fit_embedding_classifier(spark: SparkSession, tables_dir: str, party_a: str, party_b: str, model_dir: str | None = None) -> DataFrame:
+@with_default_pair
+def fit_embedding_classifier(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Maximum-likelihood coefficients of the embedding model (null for dropped terms)."""
     c = Corpus(spark, tables_dir)
     fit, _ = fit_embedding_model(c, party_a, party_b, model_dir or new_work_path(spark, "embedding_model"))
     return fit.coefficients(spark, with_errors=False).select("term", "estimate")
 
 
-def model_coefficients(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def model_coefficients(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Estimate, standard error, z and p value of every embedding-model term."""
     fit, _ = fit_embedding_model(Corpus(spark, tables_dir), party_a, party_b)
     return fit.coefficients(spark)
 
 
-def model_fit_statistics(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def model_fit_statistics(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Deviances, degrees of freedom, AIC and convergence of the embedding model."""
     fit, _ = fit_embedding_model(Corpus(spark, tables_dir), party_a, party_b)
     return fit.statistics(spark)
 
 
-def predict_probability(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def predict_probability(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Embedding-model probability of the later party for every sentence."""
     fit, means = fit_embedding_model(Corpus(spark, tables_dir), party_a, party_b)
     return fit.predict(means).select("doc_id", "unit_no", "label", "probability")
 
 
-def embedding_model_evaluation(spark: SparkSession, tables_dir: str, party_a: str, party_b: str, output_dir: str | None = None) -> DataFrame:
+@with_default_pair
+def embedding_model_evaluation(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Confusion counts and accuracy of the embedding model; predictions written."""
     out = output_dir or new_work_path(spark, "embedding_model_evaluation")
     fit, means = fit_embedding_model(Corpus(spark, tables_dir), party_a, party_b, f"{out}/model")
@@ -220,7 +233,8 @@ def vector_coverage_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("party", "tokens", "covered", (F.col("covered") / F.col("tokens")).alias("coverage"), "words", "covered_words")
 
 
-def model_input_coverage(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def model_input_coverage(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Sentences of each party that each model uses and drops."""
     c = Corpus(spark, tables_dir)
     units = party_sentence_units(c, [party_a, party_b])

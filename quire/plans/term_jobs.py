@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators import sketches, terms
-from quire.plans.corpus import Corpus
+from quire.plans.corpus import Corpus, with_default_pair
 
 
 def later(party_a: str, party_b: str) -> str:
@@ -20,6 +20,11 @@ def label_of(party_a: str, party_b: str) -> F.Column:
     return F.when(F.col("party") == F.lit(later(party_a, party_b)), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
+def build_stop_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard and per-party stop lists in one de-duplicated lexicon."""
+    return Corpus(spark, tables_dir).stop_lexicon.select("lexicon", "party", "word")
+
+
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word in each party's pages (stop words removed)."""
     toks = Corpus(spark, tables_dir).page_tokens().filter(F.col("party").isNotNull())
@@ -73,7 +78,8 @@ def vocabulary(c: Corpus, party_a: str, party_b: str, k: int = 50, toks: DataFra
     return chosen.withColumn("feature_index", (F.row_number().over(Window.orderBy("word")) - 1).cast("int"))
 
 
-def predictor_vocabulary(spark: SparkSession, tables_dir: str, party_a: str, party_b: str, k: int = 50) -> DataFrame:
+@with_default_pair
+def predictor_vocabulary(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None, k: int = 50) -> DataFrame:
     """The indexed predictor list of the term classifier."""
     return vocabulary(Corpus(spark, tables_dir), party_a, party_b, k)
 
@@ -91,14 +97,16 @@ def feature_rows(c: Corpus, party_a: str, party_b: str, vocab: DataFrame, toks:
     )
 
 
-def select_features(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def select_features(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Sentence predictor counts of two parties, sentences without predictors kept."""
     c = Corpus(spark, tables_dir)
     rows = feature_rows(c, party_a, party_b, vocabulary(c, party_a, party_b))
     return rows.select("doc_id", "unit_no", "label", "indices", "counts")
 
 
-def preview_features(spark: SparkSession, tables_dir: str, party_a: str, party_b: str, n: int = 10) -> DataFrame:
+@with_default_pair
+def preview_features(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None, n: int = 10) -> DataFrame:
     """The first ``n`` rows of the term design table by ``(doc_id, unit_no)``."""
     rows = select_features(spark, tables_dir, party_a, party_b)
     first = rows.orderBy("doc_id", "unit_no").limit(n)
@@ -106,7 +114,8 @@ def preview_features(spark: SparkSession, tables_dir: str, party_a: str, party_b
     return first.select(pos.alias("position"), "doc_id", "unit_no", "label", "indices", "counts")
 
 
-def term_model_input(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def term_model_input(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """The term design table in long form: one row per sentence and predictor, zeros included."""
     c = Corpus(spark, tables_dir)
     vocab = vocabulary(c, party_a, party_b)
@@ -125,7 +134,8 @@ def term_model_input(spark: SparkSession, tables_dir: str, party_a: str, party_b
     )
 
 
-def class_balance(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def class_balance(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Sentences per party among the term model's sentences, and their share."""
     toks = Corpus(spark, tables_dir).sentence_tokens(parties=[party_a, party_b])
     sentences = toks.select("doc_id", "unit_no", "party").distinct()
@@ -151,7 +161,8 @@ def ranked_term_report(spark: SparkSession, tables_dir: str, k: int = 50) -> Dat
     )
 
 
-def separation_check(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def separation_check(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Predictor words used by one party only, which make the term model diverge."""
     c = Corpus(spark, tables_dir)
     vocab = vocabulary(c, party_a, party_b)

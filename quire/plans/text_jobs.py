@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators import rewrite
-from quire.plans.corpus import Corpus
+from quire.plans.corpus import Corpus, default_pair, with_default_pair
 
 PAGE_COLUMNS = ["doc_id", "page_no", "party", "text"]
 TOKEN_COLUMNS = ["doc_id", "unit_no", "token_no", "party", "word"]
@@ -72,9 +72,10 @@ def party_sentence_units(c: Corpus, party_names: list[str]) -> DataFrame:
     return combine_corpora_units(per_party).select("party", "doc_id", "unit_no", "unit_id", "text")
 
 
-def combine_corpora(spark: SparkSession, tables_dir: str, party_names: list[str]) -> DataFrame:
-    """Labelled sentence units of the listed parties in one table."""
-    return party_sentence_units(Corpus(spark, tables_dir), party_names)
+def combine_corpora(spark: SparkSession, tables_dir: str, party_names: list[str] | None = None) -> DataFrame:
+    """Labelled sentence units of the listed parties (default: the two largest) in one table."""
+    c = Corpus(spark, tables_dir)
+    return party_sentence_units(c, list(party_names) if party_names is not None else list(default_pair(c)))
 
 
 def label_by_pattern(
@@ -105,7 +106,8 @@ def encode_label_column(df: DataFrame, label: str = "label") -> DataFrame:
     return df.join(F.broadcast(levels), label).withColumn("n_levels", n_levels)
 
 
-def encode_labels(spark: SparkSession, tables_dir: str, party_a: str, party_b: str) -> DataFrame:
+@with_default_pair
+def encode_labels(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
     """Numeric classes for the pattern labels, levels in code point order."""
     labelled = label_by_pattern(spark, tables_dir, party_a, party_b)
     return encode_label_column(labelled).select("doc_id", "unit_no", "label", "label_index", "n_levels")
