@@ -115,35 +115,50 @@ def split_sentences(lines: DataFrame) -> DataFrame:
     next one.  The spaces at a boundary are removed and empty or all-space
     pieces are dropped.  Output: ``doc_id, sentence_no, party, text`` with
     the text lower-cased.
+
+    Boundaries inside a line are marked on the line alone.  Whether the
+    join between line i and i+1 is a boundary depends only on how line i
+    ends (a '!'/'?' run, or a '.') and whether line i+1 starts with an
+    upper-case letter, so each line needs three flags of its neighbours,
+    gathered by one aggregation on ``(doc_id, line_idx)``.
     """
     pos = _positioned(lines).withColumn("text", F.regexp_replace("text", tx.SENTENCE_SPACE, " "))
-    heads = pos.select(
+    flags = pos.select(
         "doc_id",
-        (F.col("line_idx") - 1).alias("line_idx"),
-        F.regexp_extract("text", r"^ *[^ ]", 0).alias("_next"),
+        "line_idx",
+        F.col("text").rlike(r"[!?][.!?]* *\z").alias("_ex"),
+        F.col("text").rlike(r"\. *\z").alias("_dot"),
+        F.col("text").rlike(r"\A *\p{Lu}").alias("_up"),
     )
-    x = pos.join(heads, ["doc_id", "line_idx"], "left")
-    last = F.col("line_idx") >= F.col("n_lines")
-    probe = F.when(last, F.col("text")).otherwise(F.concat("text", F.lit(" "), "_next"))
-    marked = F.regexp_replace(
-        F.regexp_replace(probe, tx.SENTENCE_EXCLAIM, "$1\n"), tx.SENTENCE_PERIOD, "$1\n$2"
+    none = F.lit(None).cast("boolean")
+    to_prev = flags.select(
+        "doc_id", (F.col("line_idx") - 1).alias("line_idx"), F.col("_up").alias("_next_up"),
+        none.alias("_prev_ex"), none.alias("_prev_dot"),
+    )
+    to_next = flags.select(
+        "doc_id", (F.col("line_idx") + 1).alias("line_idx"), none.alias("_next_up"),
+        F.col("_ex").alias("_prev_ex"), F.col("_dot").alias("_prev_dot"),
     )
-    x = x.withColumn("_r", marked).withColumn("_c", F.regexp_extract("_next", r"[^ ]$", 0))
-    boundary = ~last & F.col("_r").endswith(F.concat(F.lit("\n"), F.col("_c")))
-    x = x.withColumn("_tail", F.coalesce(boundary, F.lit(False)))
-    r_len = F.length("_r")
+    neighbours = to_prev.unionByName(to_next).groupBy("doc_id", "line_idx").agg(
+        F.max("_next_up").alias("_next_up"), F.max("_prev_ex").alias("_prev_ex"), F.max("_prev_dot").alias("_prev_dot")
+    )
+    x = pos.join(neighbours, ["doc_id", "line_idx"], "left")
+    t = F.col("text")
+    last = F.col("line_idx") >= F.col("n_lines")
+    ends_excl = t.rlike(r"[!?][.!?]* *\z")
+    ends_dot = t.rlike(r"\. *\z")
+    starts_upper = t.rlike(r"\A *\p{Lu}")
+    tail = ~last & (ends_excl | (ends_dot & F.coalesce("_next_up", F.lit(False))))
+    head = F.coalesce("_prev_ex", F.lit(False)) | (F.coalesce("_prev_dot", F.lit(False)) & starts_upper)
+    marked = F.regexp_replace(F.regexp_replace(t, tx.SENTENCE_EXCLAIM, "$1\n"), tx.SENTENCE_PERIOD, "$1\n$2")
     own = (
-        F.when(last, F.col("_r"))
-        .when(F.col("_tail"), F.col("_r").substr(F.lit(1), r_len - F.length("_c")))
-        .otherwise(F.col("_r").substr(F.lit(1), r_len - F.length("_next")))
+        F.when(last, marked)
+        .when(tail, F.regexp_replace(marked, r" *\n?\z", "\n"))
+        .otherwise(F.concat(marked, F.lit(" ")))
     )
-    x = x.withColumn("_own", own)
-    prev = x.select("doc_id", (F.col("line_idx") + 1).alias("line_idx"), F.col("_tail").alias("_prev_tail"))
-    y = x.join(prev, ["doc_id", "line_idx"], "left")
-    stripped = F.when(F.col("_prev_tail"), F.regexp_replace("_own", r"^ +", "")).otherwise(F.col("_own"))
-    y = y.withColumn("text", stripped)
+    y = x.withColumn("text", F.when(head, F.regexp_replace(own, r"\A +", "")).otherwise(own))
     segs = _explode_segments(y, F.split("text", "\n", -1))
-    pieces = assemble_pieces(segs, lambda s: s.rlike(r"^ *$"))
+    pieces = assemble_pieces(segs, lambda s: s.rlike(r"\A *\z"))
     return pieces.select(
         "doc_id", F.col("piece_no").alias("sentence_no"), "party", F.lower("text").alias("text")
     )
