@@ -31,6 +31,17 @@ def ingest_manifesto_lines(spark: SparkSession, tables_dir: str, output_dir: str
     return spark.read.schema(CURRENT_SCHEMA).parquet(f"{out}/current")
 
 
+def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row kept out of the current line table, with the reason.
+
+    Reasons: ``repeat``, ``superseded``, ``unregistered``, ``null_text`` and
+    ``blank_text``.  Together with the current table this accounts for every
+    raw row exactly once.
+    """
+    t = Tables(spark, tables_dir)
+    return lines.quarantine(t.manifesto_lines, t.manifestos)
+
+
 def load_days(raw: DataFrame) -> list[str]:
     """The UTC days present in a load, in order (a short, bounded list)."""
     days = raw.select(F.date_format(F.to_date("ingested_at"), "yyyyMMdd").alias("d")).distinct()
@@ -53,23 +64,21 @@ def upsert_manifesto_lines(
 
     Each UTC day of ``ingested_at`` is one batch.  Batches already in the
     table's log are skipped, so calling this again after a stop resumes
-    where it left off.  Unusable rows of each batch go to ``quarantine/``.
+    where it left off.  Unusable rows of each batch are kept beside it with
+    a reason (``LineTable.quarantine()``).
     """
     t = Tables(spark, tables_dir)
     raw, reg = t.manifesto_lines, t.manifestos
     target = target_dir or new_work_path(spark, "upsert_manifesto_lines")
     table = LineTable(spark, f"{target}/table")
     done = table.applied()
+    registered = reg.select("doc_id", F.lit(True).alias("_reg"))
     for day in days if days is not None else load_days(raw):
         if day in done:
             continue
-        batch = raw.filter(F.date_format(F.to_date("ingested_at"), "yyyyMMdd") == day)
-        bad = lines.with_first_field(batch).join(reg.select("doc_id", F.lit(True).alias("_reg")), "doc_id", "left")
-        bad = bad.filter(F.col("_reg").isNull() | is_blank("text")).withColumn(
-            "reason", F.when(F.col("_reg").isNull(), "unregistered").otherwise("blank_or_null_text")
-        )
-        bad.drop("_reg").write.mode("overwrite").parquet(f"{target}/quarantine/day={day}")
-        table.apply(day, usable_rows(batch, reg))
+        batch = lines.with_first_field(raw.filter(F.date_format(F.to_date("ingested_at"), "yyyyMMdd") == day))
+        reason = F.when(F.col("_reg").isNull(), "unregistered").when(is_blank("text"), "blank_or_null_text")
+        table.apply(day, batch.join(registered, "doc_id", "left").withColumn("reason", reason).drop("_reg"))
     return table.current()
 
 
@@ -132,6 +141,7 @@ def page_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 __all__ = [
     "ingest_manifesto_lines",
     "upsert_manifesto_lines",
+    "quarantined_lines",
     "validate_register",
     "assemble_documents",
     "duplicate_line_report",

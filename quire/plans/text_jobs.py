@@ -78,11 +78,12 @@ def combine_corpora(spark: SparkSession, tables_dir: str, party_names: list[str]
     return party_sentence_units(c, list(party_names) if party_names is not None else list(default_pair(c)))
 
 
+@with_default_pair
 def label_by_pattern(
     spark: SparkSession,
     tables_dir: str,
-    party_a: str,
-    party_b: str,
+    party_a: str | None = None,
+    party_b: str | None = None,
     pattern: str | None = None,
     label_a: str | None = None,
     label_b: str | None = None,

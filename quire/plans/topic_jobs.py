@@ -115,6 +115,17 @@ def party_topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_topic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per manifesto and topic: pages, hits, tokens and the token-weighted share."""
+    scores = page_scores(Corpus(spark, tables_dir))
+    return scores.groupBy("doc_id", "party", "dictionary", "topic").agg(
+        F.count("*").alias("pages"),
+        F.sum("hits").alias("hits"),
+        F.sum("total").alias("tokens"),
+        (F.sum("hits") / F.sum("total")).alias("prop"),
+    )
+
+
 def topic_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per election year, party and topic: documents, hits, tokens and weighted share."""
     c = Corpus(spark, tables_dir)
