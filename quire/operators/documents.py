@@ -75,14 +75,24 @@ def _explode_segments(lines: DataFrame, pieces: Column) -> DataFrame:
 
 
 def _positioned(lines: DataFrame) -> DataFrame:
+    if "line_idx" in lines.columns and "n_lines" in lines.columns:
+        return lines
     if "party" not in lines.columns:
         lines = lines.withColumn("party", F.lit(None).cast("string"))
     return line_positions(lines.select("doc_id", "line_no", "party", "text"))
 
 
+def positioned_lines(lines: DataFrame) -> DataFrame:
+    """Lines with ``line_idx`` (gapless 1-based position) and ``n_lines`` per document."""
+    return _positioned(lines)
+
+
 def split_pages(lines: DataFrame, marker: str = tx.PAGE_MARKER) -> DataFrame:
     """Pages of each document, cut at every literal ``marker``.
 
+    ``lines`` has ``doc_id, line_no, party, text``, optionally already with
+    the ``line_idx`` and ``n_lines`` of :func:`positioned_lines`.
+
     The marker is removed and the rest of the tag stays at the start of the
     next page; zero-length pages are dropped, white-space-only pages are
     kept; text before the first marker is page 1.  Output:

@@ -3,9 +3,9 @@
 A window partitioned by document alone sends every row of a document to one
 task; one manifesto may hold a large share of all lines, so that task would
 dominate the job.  :func:`running_sum` splits each group into fixed-size
-blocks of the ordering key: block totals are summed per block (a partial
-aggregation), turned into block offsets by a window over the much smaller
-block table, and added to a running sum inside each block.  No task ever
+blocks of the ordering key: a running sum and a total are computed inside
+each block, the block totals are turned into block offsets by a window over
+the much smaller block table, and the offsets are added back.  No task ever
 sees more than one block of one group plus the block table of that group.
 """
 
@@ -34,22 +34,30 @@ def running_sum(
     ``block_on`` is a non-negative integer column that is the leading ordering
     column (rows of one block are contiguous in the order).  When ``total`` is
     given, the group-wide sum is added under that name as well.
+
+    The input is shuffled once, by ``(keys, block)``: the running sum inside
+    each block and the block total are windows over that partitioning, the
+    small table of block totals is turned into offsets, and the offsets are
+    joined back.  Both uses of the shuffled input share one exchange, so the
+    input is computed once.
     """
     keys = list(keys)
     d = df.withColumn("_rs_blk", F.floor(F.col(block_on) / F.lit(block_size))).withColumn(
         "_rs_v", value.cast("long")
     )
-    blocks = d.groupBy(*keys, "_rs_blk").agg(F.sum("_rs_v").alias("_rs_bt"))
+    in_block = Window.partitionBy(*keys, "_rs_blk")
+    within = d.withColumn(
+        "_rs_in", F.sum("_rs_v").over(in_block.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_rs_bt", F.sum("_rs_v").over(in_block))
+    blocks = within.groupBy(*keys, "_rs_blk").agg(F.max("_rs_bt").alias("_rs_bt"))
     before = Window.partitionBy(*keys).orderBy("_rs_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_rs_off", F.coalesce(F.sum("_rs_bt").over(before), F.lit(0).cast("long")))
     if total:
         blocks = blocks.withColumn(total, F.sum("_rs_bt").over(Window.partitionBy(*keys)))
-    blocks = blocks.drop("_rs_bt")
-    upto = Window.partitionBy(*keys, "_rs_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        d.join(blocks, [*keys, "_rs_blk"])
-        .withColumn(out, F.col("_rs_off") + F.sum("_rs_v").over(upto))
-        .drop("_rs_blk", "_rs_v", "_rs_off")
+        within.join(blocks.drop("_rs_bt"), [*keys, "_rs_blk"])
+        .withColumn(out, F.col("_rs_off") + F.col("_rs_in"))
+        .drop("_rs_blk", "_rs_v", "_rs_off", "_rs_in", "_rs_bt")
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import clean, trim_white_space
 from quire.operators import documents, lines, register, rewrite, tokens, topics
+from quire.session import materialize
 from quire.sources.tables import Tables
 
 
@@ -27,6 +28,7 @@ class Corpus:
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
+        self._sentence_tokens: dict = {}
 
     # -- inputs -----------------------------------------------------------
     @cached_property
@@ -59,12 +61,18 @@ class Corpus:
         cur = lines.current_lines(self.tables.manifesto_lines, self.tables.manifestos)
         return cur.join(self.register.select("doc_id", "party"), "doc_id")
 
+    @cached_property
+    def positioned_lines(self) -> DataFrame:
+        """Current lines with their gapless position, written once per job."""
+        lines_ = self.current_lines().select("doc_id", "line_no", "party", "text")
+        return materialize(documents.positioned_lines(lines_), "positioned_lines")
+
     def documents(self) -> DataFrame:
         return documents.assemble_documents(self.current_lines())
 
     # -- pages -----------------------------------------------------------------
     def pages(self) -> DataFrame:
-        return documents.split_pages(self.current_lines())
+        return documents.split_pages(self.positioned_lines)
 
     def cleaned_pages(self) -> DataFrame:
         return self.pages().withColumn("text", clean("text"))
@@ -85,13 +93,18 @@ class Corpus:
     def page_word_tokens(self) -> DataFrame:
         return tokens.tokenize(self.page_units())
 
+    @cached_property
+    def _page_tokens(self) -> DataFrame:
+        toks = tokens.remove_stop_words(self.page_word_tokens(), self.stop_lexicon)
+        return materialize(toks, "page_tokens")
+
     def page_tokens(self) -> DataFrame:
         """Page tokens without stop words: ``doc_id, unit_no, token_no, party, word``."""
-        return tokens.remove_stop_words(self.page_word_tokens(), self.stop_lexicon)
+        return self._page_tokens
 
     # -- sentences -------------------------------------------------------------
     def sentences(self) -> DataFrame:
-        return documents.split_sentences(self.current_lines())
+        return documents.split_sentences(self.positioned_lines)
 
     def sentence_units(self, compound: bool = False, parties: list[str] | None = None) -> DataFrame:
         """Cleaned, rewritten, trimmed, non-empty sentences (``unit_no = sentence_no``)."""
@@ -108,8 +121,12 @@ class Corpus:
         return tokens.tokenize(self.sentence_units(compound, parties))
 
     def sentence_tokens(self, parties: list[str] | None = None, compound: bool = False) -> DataFrame:
-        """Sentence tokens without stop words."""
-        return tokens.remove_stop_words(self.sentence_word_tokens(parties, compound), self.stop_lexicon)
+        """Sentence tokens without stop words (written once per job and choice of parties)."""
+        key = (tuple(parties) if parties is not None else None, compound)
+        if key not in self._sentence_tokens:
+            toks = tokens.remove_stop_words(self.sentence_word_tokens(parties, compound), self.stop_lexicon)
+            self._sentence_tokens[key] = materialize(toks, "sentence_tokens")
+        return self._sentence_tokens[key]
 
 
 def default_pair(c: Corpus) -> tuple[str, str]:

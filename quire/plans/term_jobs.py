@@ -87,7 +87,7 @@ def predictor_vocabulary(spark: SparkSession, tables_dir: str, party_a: str | No
 def feature_rows(c: Corpus, party_a: str, party_b: str, vocab: DataFrame, toks: DataFrame | None = None) -> DataFrame:
     """Every sentence of the two parties with a token: ``indices``/``counts`` of predictors."""
     toks = toks if toks is not None else c.sentence_tokens(parties=[party_a, party_b])
-    tagged = toks.join(F.broadcast(vocab), "word", "left")
+    tagged = toks.join(vocab, "word", "left")
     grouped = tagged.groupBy("doc_id", "unit_no", "party").agg(F.collect_list("feature_index").alias("_f"))
     indices = F.array_sort(F.array_distinct("_f"))
     return (

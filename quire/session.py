@@ -75,6 +75,18 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the working folder and return it read back.
+
+    Used where a job reads one intermediate result several times: the
+    lineage is cut and the upstream work runs once.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
@@ -93,6 +105,7 @@ __all__ = [
     "checkpoint_root",
     "ensure_checkpoint_dir",
     "new_work_path",
+    "materialize",
     "path_exists",
     "local_path",
 ]
