@@ -17,3 +17,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python tasks (pandas folds, stream state updates)
+# are shipped by value, so executors need pyspark and pandas but not this
+# package on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
