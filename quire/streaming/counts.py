@@ -3,8 +3,9 @@
 Each arriving row is processed on its own (cleaned, rewritten, tokenised,
 stop words removed, topics matched) with bounded, driver-built expressions,
 giving a list of ``(key, n)`` contributions.  ``applyInPandasWithState``,
-keyed by ``(doc_id, line_no)``, keeps the current version of each line and
-its contributions in checkpointed state; when a newer version arrives it
+keyed by ``doc_id`` and a fixed block of ``line_no`` values, keeps the
+current version of each line of the block and its contributions in
+checkpointed state; when a newer version of a line arrives it
 emits the old contributions negated and the new ones, so the sum of all
 emitted deltas is always the count over current versions.  Each micro-batch
 appends its deltas under its batch id, and the result is their sum.
@@ -31,7 +32,12 @@ MAX_STOP_WORDS = 100_000
 TOKENS_KEY = "\u0000tokens"
 
 DELTA_SCHEMA = "party string, k string, n long"
-STATE_SCHEMA = "ts long, line_id long, party string, contrib string"
+STATE_SCHEMA = "lines string"
+
+# Lines per state key.  A key holds at most this many lines, so state stays
+# small even for a document that holds a large share of all lines, while the
+# number of Python calls per micro-batch drops by about this factor.
+LINE_BLOCK = 64
 
 
 def _literal_array(values: list[str]) -> Column:
@@ -94,22 +100,39 @@ def line_tokens(rows: DataFrame, rule_sets: list[rewrite.RuleSet], stops) -> Dat
 
 
 def _fold(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in frames:
-        top = pdf.sort_values(["ts", "line_id"]).iloc[-1]
-        cand = (int(top["ts"]), int(top["line_id"]), top["party"], top["contrib"])
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    old = state.get if state.exists else None
-    if best is None or (old is not None and (int(old[0]), int(old[1])) >= best[:2]):
+    """Fold one micro-batch of rows of one line block into its state.
+
+    State is one JSON object mapping ``line_no`` to the current version
+    ``[ts, line_id, party, [[k, n], ...]]``.  A row replaces the stored
+    version only when its ``(ts, line_id)`` is larger; the replaced
+    contributions are emitted negated and the new ones positive, summed per
+    ``(party, k)`` over the block.
+    """
+    pdf = pd.concat(list(frames), ignore_index=True)
+    if pdf.empty:
         return
+    current = json.loads(state.get[0]) if state.exists else {}
+    latest = pdf.sort_values(["line_no", "ts", "line_id"]).drop_duplicates("line_no", keep="last")
     deltas: dict[tuple[str, str], int] = {}
-    if old is not None:
-        for e in json.loads(old[3]):
-            deltas[(old[2], e["k"])] = deltas.get((old[2], e["k"]), 0) - int(e["n"])
-    for e in json.loads(best[3]):
-        deltas[(best[2], e["k"])] = deltas.get((best[2], e["k"]), 0) + int(e["n"])
-    state.update((best[0], best[1], best[2], best[3]))
+    changed = False
+    for line_no, ts, line_id, party, contrib in zip(
+        latest["line_no"], latest["ts"], latest["line_id"], latest["party"], latest["contrib"]
+    ):
+        slot = str(int(line_no))
+        cand = [int(ts), int(line_id)]
+        old = current.get(slot)
+        if old is not None and old[:2] >= cand:
+            continue
+        if old is not None:
+            for k, n in old[3]:
+                deltas[(old[2], k)] = deltas.get((old[2], k), 0) - n
+        new = [[e["k"], int(e["n"])] for e in json.loads(contrib)]
+        for k, n in new:
+            deltas[(party, k)] = deltas.get((party, k), 0) + n
+        current[slot] = [*cand, party, new]
+        changed = True
+    if changed:
+        state.update((json.dumps(current),))
     rows = [(p, k, n) for (p, k), n in deltas.items() if n != 0]
     if rows:
         yield pd.DataFrame(rows, columns=["party", "k", "n"])
@@ -123,13 +146,14 @@ def run_delta_stream(
     """Run the retracting stream to completion; return all written deltas."""
     state_in = contributions.select(
         "doc_id",
+        F.floor(F.col("line_no") / F.lit(LINE_BLOCK)).alias("block"),
         "line_no",
         F.unix_micros("ingested_at").alias("ts"),
         "line_id",
         "party",
         F.to_json("contrib").alias("contrib"),
     )
-    deltas = state_in.groupBy("doc_id", "line_no").applyInPandasWithState(
+    deltas = state_in.groupBy("doc_id", "block").applyInPandasWithState(
         _fold, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
