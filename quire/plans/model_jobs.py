@@ -21,6 +21,16 @@ def levels_of(party_a: str, party_b: str) -> list[str]:
 
 # -- term model ------------------------------------------------------------------
 
+def dense_counts(width: int) -> F.Column:
+    """Dense ``array<double>`` of length ``width`` from sparse ``indices``/``counts``."""
+
+    def dense(i):
+        pos = F.array_position("indices", i)
+        return F.when(pos > 0, F.element_at("counts", pos.cast("int"))).otherwise(F.lit(0)).cast("double")
+
+    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), dense) if width else F.array().cast("array<double>")
+
+
 def term_design(c: Corpus, party_a: str, party_b: str) -> tuple[DataFrame, list[str], bool]:
     """Sentence rows with dense predictor counts ``x``, the predictor names, and
     whether some predictor is used by one party only (separation)."""
@@ -30,13 +40,7 @@ def term_design(c: Corpus, party_a: str, party_b: str) -> tuple[DataFrame, list[
     names = [r["word"] for r in vocab.orderBy("feature_index").collect()]
     rows = feature_rows(c, party_a, party_b, vocab, toks)
     width = len(names)
-
-    def dense(i):
-        pos = F.array_position("indices", i)
-        return F.when(pos > 0, F.element_at("counts", pos.cast("int"))).otherwise(F.lit(0)).cast("double")
-
-    x = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), dense) if width else F.array().cast("array<double>")
-    design = rows.withColumn("x", x).checkpoint()
+    design = rows.withColumn("x", dense_counts(width)).checkpoint()
     used = design.select("party", F.explode("indices").alias("i")).groupBy("i").agg(
         F.count_distinct("party").alias("parties")
     )
@@ -259,3 +263,77 @@ def model_input_coverage(spark: SparkSession, tables_dir: str, party_a: str | No
         )
         .withColumn("dropped", F.col("sentences") - F.col("used"))
     )
+
+
+# -- held-out evaluation -------------------------------------------------------------
+
+HOLD_OUT_FOLDS = 5
+HOLD_OUT_SEED = 17
+
+
+def held_out_flag(folds: int = HOLD_OUT_FOLDS, seed: int = HOLD_OUT_SEED) -> F.Column:
+    """True for rows of held-out manifestos: hash fold 0 of ``folds`` over ``doc_id``.
+
+    Whole manifestos are held out, so sentences of one manifesto never sit on
+    both sides; the fold depends only on ``doc_id`` and ``seed``, so every
+    executor and every rerun agrees on it without a lookup table.
+    """
+    return F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(folds)) == 0
+
+
+def held_out_predictions(c: Corpus, party_a: str, party_b: str, folds: int = HOLD_OUT_FOLDS, seed: int = HOLD_OUT_SEED) -> DataFrame:
+    """Per-sentence predictions of both models, each fitted on the training manifestos only.
+
+    ``model, doc_id, unit_no, held_out, label, probability``.  The term model's
+    predictors are chosen by TF-IDF over the training sentences alone, so
+    nothing about the held-out manifestos leaks into either model.
+    """
+    ensure_checkpoint_dir(c.spark)
+    flag = held_out_flag(folds, seed)
+    levels = levels_of(party_a, party_b)
+    toks = c.sentence_tokens(parties=[party_a, party_b])
+    vocab = vocabulary(c, party_a, party_b, toks=toks.filter(~flag)).checkpoint()
+    names = [r["word"] for r in vocab.orderBy("feature_index").collect()]
+    terms_design = (
+        feature_rows(c, party_a, party_b, vocab, toks)
+        .withColumn("x", dense_counts(len(names)))
+        .withColumn("held_out", flag)
+        .checkpoint()
+    )
+    term_fit = models.fit_logit(terms_design.filter(~F.col("held_out")), names, levels)
+    means = sentence_means(c, party_a, party_b).withColumnRenamed("vector", "x").withColumn("held_out", flag).checkpoint()
+    embedding_fit = models.fit_logit(means.filter(~F.col("held_out")), [f"v{i}" for i in range(1, DIM + 1)], levels)
+    cols = ["doc_id", "unit_no", "held_out", "label", "probability"]
+    term = term_fit.predict(terms_design).select(F.lit("term").alias("model"), *cols, F.lit(term_fit.converged).alias("converged"))
+    embedding = embedding_fit.predict(means).select(
+        F.lit("embedding").alias("model"), *cols, F.lit(embedding_fit.converged).alias("converged")
+    )
+    return term.unionByName(embedding)
+
+
+def accuracy_by_sample(predictions: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``model, sample, manifestos, sentences, correct, accuracy, converged`` per model and sample."""
+    predicted = F.when(F.col("probability") > threshold, F.lit(1.0)).otherwise(F.lit(0.0))
+    sample = F.when(F.col("held_out"), F.lit("held_out")).otherwise(F.lit("training"))
+    return (
+        predictions.groupBy("model", sample.alias("sample"))
+        .agg(
+            F.count_distinct("doc_id").alias("manifestos"),
+            F.count("*").alias("sentences"),
+            F.count_if(predicted == F.col("label")).alias("correct"),
+            F.bool_and("converged").alias("converged"),
+        )
+        .withColumn("accuracy", F.col("correct") / F.col("sentences"))
+        .select("model", "sample", "manifestos", "sentences", "correct", "accuracy", "converged")
+    )
+
+
+@with_default_pair
+def held_out_accuracy(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None, folds: int = HOLD_OUT_FOLDS, seed: int = HOLD_OUT_SEED) -> DataFrame:
+    """Accuracy of both models on training and on held-out manifestos.
+
+    In-sample accuracy overstates how well either representation tells the
+    parties apart (the predictors are chosen and fitted on the same
+    sentences); holding out whole manifestos measures it honestly.
+    """
+    return accuracy_by_sample(held_out_predictions(Corpus(spark, tables_dir), party_a, party_b, folds, seed))
