@@ -160,3 +160,36 @@ def with_shares(lookup: DataFrame) -> DataFrame:
     return lookup.withColumn("unmatched", F.col("total") - F.col("hits")).withColumn(
         "prop", F.try_divide(F.col("hits").cast("double"), F.col("total").cast("double"))
     )
+
+
+def keyword_contexts(hits: DataFrame, tokens: DataFrame, width: int) -> DataFrame:
+    """The ``width`` tokens before and after each hit position.
+
+    ``hits`` and ``tokens`` have ``doc_id, unit_no, token_no``; ``tokens``
+    also has ``word``.  Each distinct hit position is repeated once per
+    offset in ``[-width, width]`` and equi-joined to the tokens on the
+    position, so only hit positions are replicated (hits are a small share of
+    all tokens) and no unit is ever gathered.  Each context group holds at
+    most ``2 * width + 1`` words.  Output: ``doc_id, unit_no, token_no,
+    before, after`` with the context words joined by single spaces.
+    """
+    if width < 0:
+        raise ValueError("width must not be negative")
+    offsets = F.sequence(F.lit(-width), F.lit(width))
+    around = (
+        hits.select("doc_id", "unit_no", "token_no")
+        .distinct()
+        .select("doc_id", "unit_no", F.col("token_no").alias("hit_no"), F.explode(offsets).alias("offset"))
+        .filter(F.col("offset") != 0)
+        .withColumn("token_no", F.col("hit_no") + F.col("offset"))
+    )
+    ctx = around.join(tokens.select("doc_id", "unit_no", "token_no", "word"), ["doc_id", "unit_no", "token_no"])
+    ordered = F.array_sort(F.collect_list(F.struct("offset", "word")))
+
+    def side(keep):
+        return F.array_join(F.transform(F.filter(ordered, keep), lambda x: x["word"]), " ")
+
+    grouped = ctx.groupBy("doc_id", "unit_no", "hit_no").agg(
+        side(lambda x: x["offset"] < 0).alias("before"), side(lambda x: x["offset"] > 0).alias("after")
+    )
+    return grouped.withColumnRenamed("hit_no", "token_no")

@@ -174,3 +174,27 @@ def glob_pattern_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["WORD_PATTERN"]
+
+
+def keyword_in_context(spark: SparkSession, tables_dir: str, width: int = 5) -> DataFrame:
+    """Every dictionary hit on a page with the ``width`` words on each side.
+
+    A hit is a page token, stop words removed, that matches a topic pattern
+    (the tokens the page scores count); a token matching several topics gives
+    one row per topic and pattern.  ``before`` and ``after`` are the
+    neighbouring tokens of the page, stop words included, so an analyst can
+    read what each topic word is used for.  Output: ``doc_id, unit_no,
+    token_no, party, dictionary, topic, pattern, keyword, before, after``.
+    """
+    c = Corpus(spark, tables_dir)
+    toks = c.page_tokens().filter(F.col("party").isNotNull())
+    matches = topics.pattern_matches(toks, c.dictionary, c.topics)
+    hits = toks.join(matches, "word").select(
+        "doc_id", "unit_no", "token_no", "party", "dictionary", "topic", "pattern", F.col("word").alias("keyword")
+    )
+    contexts = topics.keyword_contexts(hits, c.page_word_tokens(), width)
+    return hits.join(contexts, ["doc_id", "unit_no", "token_no"], "left").select(
+        *hits.columns,
+        F.coalesce("before", F.lit("")).alias("before"),
+        F.coalesce("after", F.lit("")).alias("after"),
+    )
