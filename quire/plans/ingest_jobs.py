@@ -9,7 +9,7 @@ from quire.functions.text import first_field, is_blank
 from quire.operators import documents, lines, register
 from quire.operators.upsert import LineTable
 from quire.plans.corpus import Corpus
-from quire.session import new_work_path
+from quire.session import new_work_path, path_exists
 from quire.sources.tables import Tables
 
 CURRENT_SCHEMA = "doc_id bigint, line_no bigint, line_id bigint, text string, ingested_at timestamp"
@@ -48,6 +48,19 @@ def load_days(raw: DataFrame) -> list[str]:
     return sorted(r["d"] for r in days.collect())
 
 
+def stage_by_day(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """The load written once, partitioned by its UTC day, and read back.
+
+    Each batch then reads only its own day's folder (partition pruning)
+    instead of filtering the whole load again.  A finished staging (its
+    ``_SUCCESS`` marker) is reused on restart.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        day = F.date_format(F.to_date("ingested_at"), "yyyyMMdd")
+        raw.select(*lines.LINE_COLUMNS, day.alias("load_day")).write.mode("overwrite").partitionBy("load_day").parquet(path)
+    return spark.read.schema(CURRENT_SCHEMA + ", load_day string").parquet(path)
+
+
 def usable_rows(raw: DataFrame, reg: DataFrame) -> DataFrame:
     """Rows of registered manifestos whose first tab field has text; text cut to that field."""
     t = lines.with_first_field(raw).filter(~is_blank("text"))
@@ -72,11 +85,12 @@ def upsert_manifesto_lines(
     target = target_dir or new_work_path(spark, "upsert_manifesto_lines")
     table = LineTable(spark, f"{target}/table")
     done = table.applied()
+    staged = stage_by_day(spark, raw, f"{target}/staged")
     registered = reg.select("doc_id", F.lit(True).alias("_reg"))
     for day in days if days is not None else load_days(raw):
         if day in done:
             continue
-        batch = lines.with_first_field(raw.filter(F.date_format(F.to_date("ingested_at"), "yyyyMMdd") == day))
+        batch = lines.with_first_field(staged.filter(F.col("load_day") == day).drop("load_day"))
         reason = F.when(F.col("_reg").isNull(), "unregistered").when(is_blank("text"), "blank_or_null_text")
         table.apply(day, batch.join(registered, "doc_id", "left").withColumn("reason", reason).drop("_reg"))
     return table.current()
