@@ -30,20 +30,30 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def prefix_sums(data: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Running polynomial sums modulo 2**64, one longer than ``data``; see :func:`span_hash`."""
-    out = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(byte_codes(seed)[data] * _powers(len(data), _BASE), dtype=np.uint64, out=out[1:])
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Running polynomial sums modulo 2**64, one longer than ``values``; see :func:`span_hash`."""
+    out = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers(len(values), _BASE), dtype=np.uint64, out=out[1:])
     return out
 
 
-def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of the bytes from ``start`` to ``end``; equal bytes have equal hashes wherever they stand."""
-    inverse = _powers(len(sums), pow(_BASE, -1, 2**64))
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of a text's bytes."""
+    return running_sums(byte_codes()[data])
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    """Factors that make a span's hash independent of its place; callers with many spans compute them once."""
+    return _powers(n, pow(_BASE, -1, 2**64))
+
+
+def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray, inverse: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the values from ``start`` to ``end``; equal spans have equal hashes wherever they stand."""
+    inverse = inverse_powers(len(sums)) if inverse is None else inverse
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def slices(texts: Sequence[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def slices(texts: Sequence[bytes] | Sequence[str], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a batch into runs of whole texts of about ``limit`` bytes."""
     start = size = 0
     for i, t in enumerate(texts):

@@ -66,7 +66,7 @@ def token_count(ranks: bytes, text: Column) -> Column:
         for texts in batches:
             yield pd.Series([tokens(t) for t in texts], dtype="int64")
 
-    return count(text)
+    return count.asNondeterministic()(text)  # keeps the optimiser from running it twice
 
 
 def _fill(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
