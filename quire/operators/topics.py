@@ -99,19 +99,6 @@ def pattern_matches(vocabulary: DataFrame, dictionary: DataFrame, topics: Topics
     return exact_hits.unionByName(glob_hits)
 
 
-def glob_matches_by_join(vocabulary: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Like the glob part of :func:`pattern_matches` but with patterns as data.
-
-    Used when there are too many glob patterns to compile into one
-    expression; each candidate pair is checked with ``rlike``.
-    """
-    vocab = vocabulary.select("word").distinct().withColumn("_key", F.lower("word"))
-    globs = dictionary.filter("is_glob").select(
-        "dictionary", "topic", "pattern", glob_to_regex_col("pattern").alias("_re")
-    )
-    return vocab.join(globs, F.expr("_key rlike _re")).select("word", "dictionary", "topic", "pattern")
-
-
 def word_topic_ids(vocabulary: DataFrame, dictionary: DataFrame, topics: Topics) -> DataFrame:
     """``word, topic_ids``: one row per matching word with the ids of its topics."""
     hits = pattern_matches(vocabulary, dictionary, topics)

@@ -29,6 +29,7 @@ class Corpus:
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
         self._sentence_tokens: dict = {}
+        self._party_lines: dict = {}
 
     # -- inputs -----------------------------------------------------------
     @cached_property
@@ -103,14 +104,22 @@ class Corpus:
         return self._page_tokens
 
     # -- sentences -------------------------------------------------------------
-    def sentences(self) -> DataFrame:
-        return documents.split_sentences(self.positioned_lines)
+    def sentences(self, parties: list[str] | None = None) -> DataFrame:
+        """Sentences of all documents, or only of those of the listed parties."""
+        if parties is None:
+            return documents.split_sentences(self.positioned_lines)
+        key = tuple(sorted(set(parties)))
+        if key not in self._party_lines:
+            chosen = self.register.filter(F.col("party").isin(list(key))).select("doc_id")
+            raw = self.tables.manifesto_lines.join(chosen, "doc_id", "left_semi")
+            own = lines.current_lines(raw, self.tables.manifestos).join(self.register.select("doc_id", "party"), "doc_id")
+            positioned = documents.positioned_lines(own.select("doc_id", "line_no", "party", "text"))
+            self._party_lines[key] = materialize(positioned, "party_lines")
+        return documents.split_sentences(self._party_lines[key])
 
     def sentence_units(self, compound: bool = False, parties: list[str] | None = None) -> DataFrame:
         """Cleaned, rewritten, trimmed, non-empty sentences (``unit_no = sentence_no``)."""
-        s = self.sentences()
-        if parties is not None:
-            s = s.filter(F.col("party").isin(list(parties)))
+        s = self.sentences(parties)
         s = rewrite.apply_rules(s.withColumn("text", clean("text")), self.repair_rules)
         if compound:
             s = rewrite.apply_rules(s, self.compound_rules)

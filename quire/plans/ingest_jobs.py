@@ -9,7 +9,7 @@ from quire.functions.text import first_field, is_blank
 from quire.operators import documents, lines, register
 from quire.operators.upsert import LineTable
 from quire.plans.corpus import Corpus
-from quire.session import new_work_path, path_exists
+from quire.session import new_work_path
 from quire.sources.tables import Tables
 
 CURRENT_SCHEMA = "doc_id bigint, line_no bigint, line_id bigint, text string, ingested_at timestamp"
@@ -42,31 +42,28 @@ def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.quarantine(t.manifesto_lines, t.manifestos)
 
 
-def load_days(raw: DataFrame) -> list[str]:
-    """The UTC days present in a load, in order (a short, bounded list)."""
-    days = raw.select(F.date_format(F.to_date("ingested_at"), "yyyyMMdd").alias("d")).distinct()
-    return sorted(r["d"] for r in days.collect())
+def load_days(raw: DataFrame) -> dict[str, str]:
+    """The UTC days present in a load, in order, each with a batch id that tells its contents.
+
+    The id holds the day, its number of rows and a hash of them, so a day
+    that gained rows since it was applied is another batch.
+    """
+    day = F.date_format(F.to_date("ingested_at"), "yyyyMMdd").alias("day")
+    rows = raw.groupBy(day).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*lines.LINE_COLUMNS)).alias("h"))
+    return {r["day"]: f"{r['day']}.{r['n']}.{r['h'] % 2**64:016x}" for r in rows.orderBy("day").collect()}
 
 
 def stage_by_day(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """The load written once, partitioned by its UTC day, and read back.
 
     Each batch then reads only its own day's folder (partition pruning)
-    instead of filtering the whole load again.  A finished staging (its
-    ``_SUCCESS`` marker) is reused on restart.
+    instead of filtering the whole load again.
     """
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        day = F.date_format(F.to_date("ingested_at"), "yyyyMMdd")
-        raw.select(*lines.LINE_COLUMNS, day.alias("load_day")).write.mode("overwrite").partitionBy("load_day").parquet(path)
+    day = F.date_format(F.to_date("ingested_at"), "yyyyMMdd")
+    raw.select(*lines.LINE_COLUMNS, day.alias("load_day")).write.partitionBy("load_day").parquet(path)
     return spark.read.schema(CURRENT_SCHEMA + ", load_day string").parquet(path)
 
 
-def usable_rows(raw: DataFrame, reg: DataFrame) -> DataFrame:
-    """Rows of registered manifestos whose first tab field has text; text cut to that field."""
-    t = lines.with_first_field(raw).filter(~is_blank("text"))
-    return t.join(reg.select("doc_id"), "doc_id", "left_semi").select(*lines.LINE_COLUMNS)
-
-
 def upsert_manifesto_lines(
     spark: SparkSession,
     tables_dir: str,
@@ -76,23 +73,26 @@ def upsert_manifesto_lines(
     """Apply the load day by day to a restartable current-line table.
 
     Each UTC day of ``ingested_at`` is one batch.  Batches already in the
-    table's log are skipped, so calling this again after a stop resumes
-    where it left off.  Unusable rows of each batch are kept beside it with
-    a reason (``LineTable.quarantine()``).
+    table's log are skipped, so calling this again after a stop resumes where
+    it left off.  New days and days that gained rows since the last call are
+    applied; rows seen before change nothing, because the latest version of a
+    line wins.  Unusable rows of each batch are kept beside it with a reason
+    (``LineTable.quarantine()``).
     """
     t = Tables(spark, tables_dir)
     raw, reg = t.manifesto_lines, t.manifestos
     target = target_dir or new_work_path(spark, "upsert_manifesto_lines")
     table = LineTable(spark, f"{target}/table")
     done = table.applied()
-    staged = stage_by_day(spark, raw, f"{target}/staged")
-    registered = reg.select("doc_id", F.lit(True).alias("_reg"))
-    for day in days if days is not None else load_days(raw):
-        if day in done:
-            continue
-        batch = lines.with_first_field(staged.filter(F.col("load_day") == day).drop("load_day"))
-        reason = F.when(F.col("_reg").isNull(), "unregistered").when(is_blank("text"), "blank_or_null_text")
-        table.apply(day, batch.join(registered, "doc_id", "left").withColumn("reason", reason).drop("_reg"))
+    batches = load_days(raw)
+    waiting = {d: batches[d] for d in (days if days is not None else batches) if batches[d] not in done}
+    if waiting:
+        staged = stage_by_day(spark, raw, new_work_path(spark, "load_by_day"))
+        registered = reg.select("doc_id", F.lit(True).alias("_reg"))
+        for day, batch_id in waiting.items():
+            batch = lines.with_first_field(staged.filter(F.col("load_day") == day).drop("load_day"))
+            reason = F.when(F.col("_reg").isNull(), "unregistered").when(is_blank("text"), "blank_or_null_text")
+            table.apply(batch_id, batch.join(registered, "doc_id", "left").withColumn("reason", reason).drop("_reg"))
     return table.current()
 
 
@@ -161,6 +161,5 @@ __all__ = [
     "duplicate_line_report",
     "page_count_reconciliation",
     "load_days",
-    "usable_rows",
     "first_field",
 ]

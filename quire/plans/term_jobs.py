@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators import sketches, terms
-from quire.plans.corpus import Corpus, with_default_pair
+from quire.plans.corpus import Corpus, default_pair, with_default_pair
+from quire.session import materialize
 
 
 def later(party_a: str, party_b: str) -> str:
@@ -25,6 +27,40 @@ def build_stop_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Corpus(spark, tables_dir).stop_lexicon.select("lexicon", "party", "word")
 
 
+def default_stop_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stop lexicon to use: the user's, with Spark's English list if none of it applies to every party."""
+    own = build_stop_lexicon(spark, tables_dir)
+    if not own.filter(F.col("party").isNull()).isEmpty():
+        return own
+    words = [(w.strip().lower(),) for w in StopWordsRemover.loadDefaultStopWords("english")]
+    english = spark.createDataFrame(words, "word string").distinct()
+    return own.unionByName(english.select(F.lit("english").alias("lexicon"), F.lit(None).cast("string").alias("party"), "word"))
+
+
+def manifesto_positions(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None) -> DataFrame:
+    """Place every manifesto between two parties by the words it shares with each.
+
+    A word that only the first party (in code point order) uses counts -1,
+    one that only the second uses counts 1, others lie between by the word's
+    share of each party's tokens.  ``position`` is the mean over the tokens
+    of a manifesto that either party uses, or null if there are none.
+    """
+    c = Corpus(spark, tables_dir)
+    a, b = sorted((party_a, party_b) if party_a and party_b else default_pair(c))
+    tokens = c.page_word_tokens().join(c.stop_lexicon.select("word").distinct(), "word", "left_anti")
+    counts = materialize(tokens.groupBy("doc_id", "party", "word").agg(F.count("*").alias("n")), "document_words")
+    of = lambda party: F.coalesce(F.sum(F.when(F.col("party") == party, F.col("n"))), F.lit(0))
+    total = counts.agg(of(a).alias("a"), of(b).alias("b")).collect()[0]
+    words = counts.groupBy("word").agg((of(a) / max(total["a"], 1)).alias("a"), (of(b) / max(total["b"], 1)).alias("b"))
+    score = words.filter("a + b > 0").select("word", ((F.col("b") - F.col("a")) / (F.col("b") + F.col("a"))).alias("score"))
+    scored = F.sum(F.when(F.col("score").isNotNull(), F.col("n")))
+    return counts.join(score, "word", "left").groupBy("doc_id", "party").agg(
+        F.sum("n").alias("tokens"),
+        F.coalesce(scored, F.lit(0)).alias("scored"),
+        (F.sum(F.col("n") * F.col("score")) / scored).alias("position"),
+    )
+
+
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word in each party's pages (stop words removed)."""
     toks = Corpus(spark, tables_dir).page_tokens().filter(F.col("party").isNotNull())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,17 +58,9 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Corpus(spark, tables_dir).page_tokens().select(*TOKEN_COLUMNS)
 
 
-def combine_corpora_units(tables: list[DataFrame]) -> DataFrame:
-    """Stack per-party unit tables by column name, keeping every row."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
 def party_sentence_units(c: Corpus, party_names: list[str]) -> DataFrame:
-    """Sentence units (no compounding) of the listed parties, one table per party stacked."""
-    per_party = [c.sentence_units(compound=False, parties=[p]) for p in party_names]
-    if not per_party:
-        return c.sentence_units(compound=False, parties=[]).select("party", "doc_id", "unit_no", "unit_id", "text")
-    return combine_corpora_units(per_party).select("party", "doc_id", "unit_no", "unit_id", "text")
+    """Sentence units (no compounding) of the listed parties, in one pass over their lines."""
+    return c.sentence_units(compound=False, parties=party_names).select("party", "doc_id", "unit_no", "unit_id", "text")
 
 
 def combine_corpora(spark: SparkSession, tables_dir: str, party_names: list[str] | None = None) -> DataFrame:

@@ -173,9 +173,6 @@ def glob_pattern_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.join(vocab_counts, "word").select("dictionary", "topic", "pattern", "word", "n")
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["WORD_PATTERN"]
-
-
 def keyword_in_context(spark: SparkSession, tables_dir: str, width: int = 5) -> DataFrame:
     """Every dictionary hit on a page with the ``width`` words on each side.
 

@@ -95,11 +95,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python I/O can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
     "local_session",
     "checkpoint_root",
@@ -107,5 +102,4 @@ __all__ = [
     "new_work_path",
     "materialize",
     "path_exists",
-    "local_path",
 ]

@@ -4,7 +4,9 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from quire.sources.tables import Tables
 from quire.plans import ingest_jobs, model_jobs, term_jobs, text_jobs, topic_jobs
 from quire.plans import sql
 from tests.conftest import data_dir
@@ -64,7 +66,7 @@ def test_job_matches_sql(spark, name, case):
 def test_upsert_equals_all_at_once(spark, tmp_path):
     d = data_dir("sf0.001")
     cols, expected = duck(d, sql.LATEST_USABLE_LINES_SQL)
-    days = ingest_jobs.load_days(ingest_jobs.Tables(spark, d).manifesto_lines) if hasattr(ingest_jobs, "Tables") else None
+    days = list(ingest_jobs.load_days(Tables(spark, d).manifesto_lines))
     target = str(tmp_path / "target")
     first = days[: len(days) // 2]
     ingest_jobs.upsert_manifesto_lines(spark, d, target, days=first)
@@ -73,3 +75,23 @@ def test_upsert_equals_all_at_once(spark, tmp_path):
     exp = sorted((tuple(norm(v) for v in r) for r in expected), key=key)
     act = sorted((tuple(norm(v) for v in r) for r in got), key=key)
     assert act == exp
+
+
+def test_upsert_takes_in_new_days_and_late_rows(spark, tmp_path):
+    d = data_dir("sf0.001")
+    raw = Tables(spark, d).manifesto_lines
+    days = list(ingest_jobs.load_days(raw))
+    day = F.date_format(F.to_date("ingested_at"), "yyyyMMdd")
+    # the first delivery lacks the last days and half the rows of the others
+    early = raw.filter((day < days[len(days) // 2]) & (F.col("line_id") % 2 == 0))
+    loads = {"early": early, "whole": raw}
+    for name, load in loads.items():
+        load.write.parquet(str(tmp_path / name / "manifesto_lines.parquet"))
+        Tables(spark, d).manifestos.write.parquet(str(tmp_path / name / "manifestos.parquet"))
+    target = str(tmp_path / "target")
+    few = ingest_jobs.upsert_manifesto_lines(spark, str(tmp_path / "early"), target).count()
+    grown = ingest_jobs.upsert_manifesto_lines(spark, str(tmp_path / "whole"), target)
+    cols, expected = duck(d, sql.LATEST_USABLE_LINES_SQL)
+    rows = sorted((tuple(norm(v) for v in r) for r in grown.select(*cols).collect()), key=key)
+    assert few < len(rows)
+    assert rows == sorted((tuple(norm(v) for v in r) for r in expected), key=key)
