@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import encoded, mix, prefix_sums, slices, span_hash
@@ -147,13 +147,11 @@ def remove_repeated_substrings(
     repeated = open_.join(ranks.filter("n > 1").select("near", "far"), ["near", "far"]).select(*key, "first", "more")
     mixed = ranks.groupBy("near").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("near")
     edges = ranks.join(mixed, "near").select("one.*").groupBy(*key).agg(F.collect_list(F.struct("first", "more")).alias("spans"))
-    single = (
-        named.join(edges, key)
-        .mapInPandas(_single_positions(length), "id long, version long, first long, rank long")
-        .checkpoint()
-    )
-    twice = single.groupBy("rank").agg(F.count("*").alias("n")).filter("n > 1").select("rank")
-    found = single.join(twice, "rank").select(*key, "first", F.lit(0).cast("long").alias("more"))
+    single = named.join(edges, key).mapInPandas(_single_positions(length), "id long, version long, first long, rank long")
+    # sorted by rank, a repeated string has a neighbour of equal rank; only neighbours are held in memory
+    order = Window.partitionBy("rank").orderBy(*key, "first")
+    alone = F.lag("rank").over(order).isNull() & F.lead("rank").over(order).isNull()
+    found = single.withColumn("alone", alone).filter("NOT alone").select(*key, "first", F.lit(0).cast("long").alias("more"))
     spans = repeated.unionByName(found).groupBy(*key).agg(F.collect_list(F.struct("first", "more")).alias("spans"))
     cut = named.join(spans, key, "left").mapInPandas(
         _cut(length), "id long, n_bytes long, n_removed long, n_spans long, kept binary"
