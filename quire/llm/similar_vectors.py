@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.llm.arrays import linked_groups, whole_groups
 from quire.llm.components import connected_components
@@ -25,7 +26,9 @@ from quire.session import ensure_checkpoint_dir
 COSINE = 0.93
 BLOCKS = 4
 GRID_COMPONENTS = 2
-TILE = 512
+TILE = 1024
+#: Width of a grid cell in units of the reach of a block.
+CELL_WIDTH = 4
 CELL = ["label", "size", "block", "cell"]
 _SLACK = 1e-9
 
@@ -42,18 +45,18 @@ def _budget(cosine: float, block: np.ndarray, size: int) -> float:
     return (2 - 2 * cosine) * block.shape[1] / size + _SLACK
 
 
-def _cells(cosine: float):
+def _cells(cosine: float, kind: str):
     """One row per block for the cell of a vector, and one for each cell within reach."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, rows in batch.groupby("size"):
-                _, blocks = _rotated(stacked(rows["vector"]))
+                _, blocks = _rotated(stacked(rows["vector"], kind))
                 for b, block in enumerate(blocks):
                     reach = np.sqrt(_budget(cosine, block, size))
                     lead = block[:, :GRID_COMPONENTS]
-                    home = np.floor(lead / (2 * reach)).astype(int)
-                    low, high = (np.floor((lead + d) / (2 * reach)).astype(int) for d in (-reach, reach))
+                    home = np.floor(lead / (CELL_WIDTH * reach)).astype(int)
+                    low, high = (np.floor((lead + d) / (CELL_WIDTH * reach)).astype(int) for d in (-reach, reach))
                     out = [(rows.index, home, True)]
                     for corner in np.ndindex(*(2,) * lead.shape[1]):
                         cell = np.where(np.array(corner) == 1, high, low)
@@ -68,7 +71,7 @@ def _cells(cosine: float):
     return run
 
 
-def _links(cosine: float):
+def _links(cosine: float, kind: str):
     """Number of linked vectors, and a member of the same group, for each vector in each tile."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,7 +83,7 @@ def _links(cosine: float):
                 stays = rows["stays"].to_numpy()
                 if stays.all() or not stays.any():
                     continue
-                unit, blocks = _rotated(stacked(rows["vector"]))
+                unit, blocks = _rotated(stacked(rows["vector"], kind))
                 ids = rows["id"].to_numpy()
                 linked = (unit[~stays] @ unit[stays].T >= cosine) & (ids[~stays][:, None] != ids[stays])
                 for b, block in enumerate(blocks[: int(rows["block"].iloc[0]) + 1]):
@@ -112,14 +115,15 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     all their copies.  ``component`` is the smallest id reachable over links.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    real = vectors.select("id", "label", F.col("vector").cast("array<double>").alias("vector"))
-    fit = real.filter(
+    # single precision vectors travel as such, and are compared in double precision
+    kind = "f4" if vectors.schema["vector"].dataType.elementType == T.FloatType() else "f8"
+    fit = vectors.filter(
         F.col("label").isNotNull() & F.col("id").isNotNull() & usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     ).select("id", F.col("label").cast("string").alias("label"), F.size("vector").alias("size"), "vector")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["vector"] = [(np.asarray(v, dtype=np.float64) + 0.0).tobytes() for v in batch["vector"]]
+            batch["vector"] = [(np.asarray(v, dtype=kind) + np.dtype(kind).type(0)).tobytes() for v in batch["vector"]]
             yield batch
 
     rows = fit.mapInPandas(pack, "id long, label string, size int, vector binary").checkpoint()
@@ -127,8 +131,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         rows.groupBy("label", "size", "vector").agg(F.min("id").alias("same_as"), F.count("*").alias("copies")).checkpoint()
     )
     cells = kinds.withColumnRenamed("same_as", "id").mapInPandas(
-        _cells(cosine), "label string, size int, block int, cell string, stays boolean, id long, copies long, vector binary"
-    ).checkpoint()
+        _cells(cosine, kind), "label string, size int, block int, cell string, stays boolean, id long, copies long, vector binary"
+    )
     tiles = cells.groupBy(*CELL).agg(F.ceil(F.count("*") / (2 * TILE)).cast("int").alias("tiles")).checkpoint()
     place = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     spread = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
@@ -137,7 +141,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         "other", F.when(F.col("stays"), F.col("all")).otherwise(F.col("own"))
     )
     found = by_tile(placed.drop("tiles", "own", "all"), [*CELL, "tile", "other"]).mapInPandas(
-        _links(cosine), "id long, n long, root long"
+        _links(cosine, kind), "id long, n long, root long"
     ).checkpoint()
     counts = found.groupBy(F.col("id").alias("same_as")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.select("id", "root")).withColumnRenamed("id", "same_as")

@@ -14,9 +14,9 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & (F.size(vector) > 0) & fine, F.lit(False))
 
 
-def stacked(packed: pd.Series) -> np.ndarray:
-    """Rows packed as bytes of doubles, as one matrix."""
-    return np.frombuffer(b"".join(packed), dtype=np.float64).reshape(len(packed), -1)
+def stacked(packed: pd.Series, kind: str = "f8") -> np.ndarray:
+    """Rows packed as bytes of numbers of a NumPy type, as one matrix of doubles."""
+    return np.frombuffer(b"".join(packed), dtype=kind).reshape(len(packed), -1).astype(np.float64)
 
 
 def by_tile(rows: DataFrame, keys: list[str]) -> DataFrame:
