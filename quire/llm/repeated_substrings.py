@@ -138,7 +138,7 @@ def remove_repeated_substrings(
     key = ["id", "version"]
     place = "id long, version long, first long, more long, near long, far long"
     stretches = named.mapInPandas(_stretches(length), place)
-    shared = stretches.groupBy("near").agg(F.count("*").alias("n")).filter("n > 1").select("near")
+    shared = stretches.groupBy("near").agg(F.count("*").alias("n")).filter("n > 1").select("near").checkpoint()
     open_ = stretches.join(shared, "near").checkpoint()
 
     ranks = (
