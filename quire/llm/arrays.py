@@ -72,9 +72,10 @@ def encoded(texts: pd.Series) -> list[bytes]:
 
 def linked_groups(linked: np.ndarray) -> np.ndarray:
     """Label the connected parts of a symmetric boolean matrix by their first member."""
-    label = np.full(len(linked), -1)
+    label = np.arange(len(linked))
+    done = linked.sum(axis=1) <= linked.diagonal()
     for i in range(len(linked)):
-        if label[i] < 0:
+        if not done[i]:
             part = np.zeros(len(linked), dtype=bool)
             part[i] = True
             fresh = part.copy()
@@ -82,6 +83,7 @@ def linked_groups(linked: np.ndarray) -> np.ndarray:
                 fresh = linked[fresh].any(axis=0) & ~part
                 part |= fresh
             label[part] = i
+            done |= part
     return label
 
 

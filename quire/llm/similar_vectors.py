@@ -27,6 +27,8 @@ COSINE = 0.93
 BLOCKS = 4
 GRID_COMPONENTS = 2
 TILE = 1024
+#: Pairs confirmed at once.
+PAIRS = 1 << 15
 #: Width of a grid cell in units of the reach of a block.
 CELL_WIDTH = 4
 CELL = ["label", "size", "block", "cell"]
@@ -85,12 +87,18 @@ def _links(cosine: float, kind: str):
                     continue
                 unit, blocks = _rotated(stacked(rows["vector"], kind))
                 ids = rows["id"].to_numpy()
-                linked = (unit[~stays] @ unit[stays].T >= cosine) & (ids[~stays][:, None] != ids[stays])
-                for b, block in enumerate(blocks[: int(rows["block"].iloc[0]) + 1]):
-                    a, c = block[~stays], block[stays]
-                    apart = (a**2).sum(1)[:, None] + (c**2).sum(1) - 2 * a @ c.T
-                    near = apart <= _budget(cosine, block, unit.shape[1])
-                    linked &= near if b == rows["block"].iloc[0] else ~near
+                *earlier, block = blocks[: int(rows["block"].iloc[0]) + 1]
+                a, c = block[~stays], block[stays]
+                apart = (a**2).sum(1)[:, None] + (c**2).sum(1) - 2 * a @ c.T
+                linked = (apart <= _budget(cosine, block, unit.shape[1])) & (ids[~stays][:, None] != ids[stays])
+                left, right = np.nonzero(linked)
+                for i in range(0, len(left), PAIRS):
+                    at_left, at_right = left[i : i + PAIRS], right[i : i + PAIRS]
+                    x, y = np.flatnonzero(~stays)[at_left], np.flatnonzero(stays)[at_right]
+                    good = np.einsum("ij,ij->i", unit[x], unit[y]) >= cosine
+                    for before in earlier:
+                        good &= ((before[x] - before[y]) ** 2).sum(1) > _budget(cosine, before, unit.shape[1])
+                    linked[at_left, at_right] = good
                 if linked.any():
                     n = linked @ rows["copies"].to_numpy()[stays]
                     both = np.zeros((len(rows),) * 2, dtype=bool)
