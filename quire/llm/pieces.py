@@ -103,8 +103,8 @@ class PieceTransducer:
 
     def learn(self, words: set[str]) -> None:
         """Find the paths of many new words side by side, end position by end position."""
-        if len(self.paths) >= KEPT_WORDS:
-            self.paths.clear()
+        if len(self.paths) >= KEPT_WORDS:  # make room here only: the words at hand need their paths until they are encoded
+            self.paths = {w: self.paths[w] for w in words if w in self.paths}
         new = [w for w in words if w not in self.paths and len(w) < LONG_WORD and self.letters.issuperset(w)]
         new.sort(key=len, reverse=True)
         for first in range(0, len(new), SIDE_BY_SIDE):
@@ -148,8 +148,6 @@ class PieceTransducer:
                     ids.append(self.scores[piece][1])
                 else:
                     ids += [self.byte_ids[b] for b in piece.encode()]
-            if len(self.paths) >= KEPT_WORDS:
-                self.paths.clear()
             known = self.paths[word] = np.array(ids, dtype=np.int32).tobytes()
         return known
 
