@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from quire.llm.arrays import inverse_powers, mix, running_sums, slices, span_hash
 
 MARK = "▁"
-KEPT_WORDS = 400_000
-SIDE_BY_SIDE = 200_000
+KEPT_WORDS = 200_000
+SIDE_BY_SIDE = 50_000
 LONG_WORD = 40
 _RUNS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -189,6 +189,18 @@ def compile_model(model: bytes) -> PieceTransducer:
     return PieceTransducer(scores, spelled, byte_ids)
 
 
+def _encoded_batch(transducer: PieceTransducer, texts: pd.Series) -> pd.Series:
+    known = texts[texts.notna()]
+    ids = [i for a, b in slices(known.tolist()) for i in transducer.encode(known.iloc[a:b].tolist())]
+    out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
+    out[texts.notna()] = pd.Series(ids, index=known.index, dtype=object)
+    return out
+
+
+def _decoded_batch(transducer: PieceTransducer, lists: pd.Series) -> pd.Series:
+    return pd.Series([None if i is None else transducer.decode(i) for i in lists], index=lists.index, dtype=object)
+
+
 def encode_text(model: bytes, text: Column) -> Column:
     """Piece ids of a text as array<int>; null for null, no ids for an empty text."""
 
@@ -196,11 +208,7 @@ def encode_text(model: bytes, text: Column) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         transducer = compile_model(model)
         for texts in batches:
-            known = texts[texts.notna()]
-            ids = [i for a, b in slices(known.tolist()) for i in transducer.encode(known.iloc[a:b].tolist())]
-            out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-            out[texts.notna()] = pd.Series(ids, index=known.index, dtype=object)
-            yield out
+            yield _encoded_batch(transducer, texts)
 
     return encode.asNondeterministic()(text)  # keeps the optimiser from running it twice
 
@@ -212,11 +220,27 @@ def decode_text(model: bytes, ids: Column) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         transducer = compile_model(model)
         for lists in batches:
-            yield pd.Series([None if i is None else transducer.decode(i) for i in lists], dtype=object)
+            yield _decoded_batch(transducer, lists)
 
     return decode(ids)
 
 
+def encode_and_decode(model: bytes, text: Column) -> Column:
+    """Piece ids of a text and the text they decode to, as struct<ids, decoded>; both null for null.
+
+    Both directions share one Python process and one compiled model per task.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def recode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        transducer = compile_model(model)
+        for texts in batches:
+            ids = _encoded_batch(transducer, texts)
+            yield pd.DataFrame({"ids": ids, "decoded": _decoded_batch(transducer, ids)})
+
+    return recode.asNondeterministic()(text)
+
+
 def read_model(spark: SparkSession, path: str) -> bytes:
     """Bytes of a model file from any store that Spark reads."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
@@ -230,7 +254,10 @@ def piece_report(spark: SparkSession, tables_dir: str, model_path: str | None =
     """
     model = read_model(spark, model_path or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    coded = docs.withColumn("ids", encode_text(model, F.col("text")))
+    coded = docs.withColumn("coded", encode_and_decode(model, F.col("text")))
     return coded.select(
-        "doc_id", "ids", F.size("ids").alias("n_pieces"), decode_text(model, F.col("ids")).eqNullSafe(F.col("text")).alias("same_text")
+        "doc_id",
+        "coded.ids",
+        F.size("coded.ids").alias("n_pieces"),
+        F.col("coded.decoded").eqNullSafe(F.col("text")).alias("same_text"),
     )

@@ -149,6 +149,24 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     library = SentencePieceProcessor(model_file=path)
     for i, text in enumerate(texts, 1):
         assert out[i]["ids"] == (None if text is None else library.encode(text)) and out[i]["back"] == text
+    both = frame(spark, texts).select("doc_id", pieces.encode_and_decode(model, F.col("text")).alias("both")).collect()
+    assert {r["doc_id"]: (r["both"]["ids"], r["both"]["decoded"]) for r in both} == {i: (r["ids"], r["back"]) for i, r in out.items()}
+
+
+def test_a_full_word_store_keeps_the_paths_at_hand(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        transducer = pieces.compile_model(file.read())
+    monkeypatch.setattr(pieces, "KEPT_WORDS", 3)
+    searched = []
+    search = transducer.path
+    monkeypatch.setattr(transducer, "path", lambda word: searched.append(word) or search(word))
+    for text in ("one two three four five", "y" * 50 + " one six seven eight"):
+        assert transducer.encode([text])[0].tolist() == library.encode(text)
+    assert searched == [pieces.MARK + "y" * 50]  # all short words were found side by side
 
 
 @pytest.fixture(scope="module")
