@@ -18,10 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from quire.llm.arrays import inverse_powers, mix, running_sums, slices, span_hash
+from quire.llm.arrays import SLICE_BYTES, inverse_powers, mix, running_sums, slices, span_hash
 
 MARK = "▁"
 KEPT_WORDS = 200_000
@@ -153,9 +156,11 @@ class PieceTransducer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text."""
-        cut = [_words(t) for t in texts]
-        self.learn(set().union(*cut))
-        return [np.frombuffer(b"".join(map(self.word_ids, words)), dtype=np.int32) for words in cut]
+        words: set[str] = set()
+        for text in texts:
+            words.update(_words(text))
+        self.learn(words)
+        return [np.frombuffer(b"".join(map(self.word_ids, _words(text))), dtype=np.int32) for text in texts]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of a list of ids; bytes that form no character become replacement characters."""
@@ -189,18 +194,6 @@ def compile_model(model: bytes) -> PieceTransducer:
     return PieceTransducer(scores, spelled, byte_ids)
 
 
-def _encoded_batch(transducer: PieceTransducer, texts: pd.Series) -> pd.Series:
-    known = texts[texts.notna()]
-    ids = [i for a, b in slices(known.tolist()) for i in transducer.encode(known.iloc[a:b].tolist())]
-    out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-    out[texts.notna()] = pd.Series(ids, index=known.index, dtype=object)
-    return out
-
-
-def _decoded_batch(transducer: PieceTransducer, lists: pd.Series) -> pd.Series:
-    return pd.Series([None if i is None else transducer.decode(i) for i in lists], index=lists.index, dtype=object)
-
-
 def encode_text(model: bytes, text: Column) -> Column:
     """Piece ids of a text as array<int>; null for null, no ids for an empty text."""
 
@@ -208,7 +201,11 @@ def encode_text(model: bytes, text: Column) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         transducer = compile_model(model)
         for texts in batches:
-            yield _encoded_batch(transducer, texts)
+            known = texts[texts.notna()]
+            ids = [i for a, b in slices(known.tolist()) for i in transducer.encode(known.iloc[a:b].tolist())]
+            out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
+            out[texts.notna()] = pd.Series(ids, index=known.index, dtype=object)
+            yield out
 
     return encode.asNondeterministic()(text)  # keeps the optimiser from running it twice
 
@@ -220,25 +217,40 @@ def decode_text(model: bytes, ids: Column) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         transducer = compile_model(model)
         for lists in batches:
-            yield _decoded_batch(transducer, lists)
+            yield pd.Series([None if i is None else transducer.decode(i) for i in lists], dtype=object)
 
     return decode(ids)
 
 
-def encode_and_decode(model: bytes, text: Column) -> Column:
-    """Piece ids of a text and the text they decode to, as struct<ids, decoded>; both null for null.
+def encode_and_decode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+    """Add ``ids``, the piece ids of every text, and ``decoded``, the text they decode to.
 
-    Both directions share one Python process and one compiled model per task.
+    Both are null for null texts; columns of these names are replaced.  One
+    process and one compiled model per task serve both directions, and results
+    leave it every few megabytes of text, so its memory doesn't grow with the
+    number of rows.
     """
+    docs = docs.drop("ids", "decoded")
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def recode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compile_model(model)
-        for texts in batches:
-            ids = _encoded_batch(transducer, texts)
-            yield pd.DataFrame({"ids": ids, "decoded": _decoded_batch(transducer, ids)})
-
-    return recode.asNondeterministic()(text)
+        for batch in batches:
+            texts = batch.column(text_col)
+            sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+            part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+            cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                known = texts.slice(a, b - a).to_pylist()
+                found = transducer.encode([t or "" for t in known])
+                ids = [None if t is None else i for t, i in zip(known, found)]
+                decoded = [None if i is None else transducer.decode(i) for i in ids]
+                added = [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(a, b - a).columns, *added], names=[*batch.schema.names, "ids", "decoded"]
+                )
+
+    added = StructType().add("ids", ArrayType(IntegerType())).add("decoded", StringType())
+    return docs.mapInArrow(run, StructType(docs.schema.fields + added.fields))
 
 
 def read_model(spark: SparkSession, path: str) -> bytes:
@@ -254,10 +266,6 @@ def piece_report(spark: SparkSession, tables_dir: str, model_path: str | None =
     """
     model = read_model(spark, model_path or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    coded = docs.withColumn("coded", encode_and_decode(model, F.col("text")))
-    return coded.select(
-        "doc_id",
-        "coded.ids",
-        F.size("coded.ids").alias("n_pieces"),
-        F.col("coded.decoded").eqNullSafe(F.col("text")).alias("same_text"),
+    return encode_and_decode(docs, model).select(
+        "doc_id", "ids", F.size("ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("same_text")
     )

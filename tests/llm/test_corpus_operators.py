@@ -149,8 +149,8 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     library = SentencePieceProcessor(model_file=path)
     for i, text in enumerate(texts, 1):
         assert out[i]["ids"] == (None if text is None else library.encode(text)) and out[i]["back"] == text
-    both = frame(spark, texts).select("doc_id", pieces.encode_and_decode(model, F.col("text")).alias("both")).collect()
-    assert {r["doc_id"]: (r["both"]["ids"], r["both"]["decoded"]) for r in both} == {i: (r["ids"], r["back"]) for i, r in out.items()}
+    both = pieces.encode_and_decode(frame(spark, texts).withColumn("ids", F.lit("old")), model).collect()
+    assert {r["doc_id"]: (r["ids"], r["decoded"]) for r in both} == {i: (r["ids"], r["back"]) for i, r in out.items()}
 
 
 def test_a_full_word_store_keeps_the_paths_at_hand(monkeypatch):
