@@ -90,11 +90,3 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch) if not ch.isalnum() else ch)
     return "(?s)\\A" + "".join(out) + "\\z"
-
-
-def glob_to_regex_col(pattern: Column | str) -> Column:
-    """Column form of :func:`glob_to_regex` for patterns held in a table."""
-    p = col_(pattern)
-    quoted = F.regexp_replace(p, r"([\\\[\]{}().+^$|])", r"\\$1")
-    body = F.regexp_replace(F.regexp_replace(quoted, r"\*", ".*"), r"\?", ".")
-    return F.concat(F.lit("(?s)\\A"), body, F.lit("\\z"))

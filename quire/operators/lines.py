@@ -43,56 +43,36 @@ def current_lines(lines: DataFrame, register: DataFrame) -> DataFrame:
     return usable.join(register.select("doc_id"), "doc_id", "left_semi").select(*LINE_COLUMNS)
 
 
-def current_lines_with_blanks(lines: DataFrame, register: DataFrame) -> DataFrame:
-    """Current versions of registered manifestos, blank and null lines kept."""
-    latest = with_first_field(latest_versions(lines))
-    return latest.join(register.select("doc_id"), "doc_id", "left_semi").select(*LINE_COLUMNS)
-
-
-def latest_usable_lines(lines: DataFrame, register: DataFrame) -> DataFrame:
-    """Latest usable version per line: unusable rows are dropped before choosing.
-
-    Used by incremental loads, where a later blank version must not remove
-    an earlier usable one.
-    """
-    usable = with_first_field(lines).filter(~is_blank("text"))
-    usable = usable.join(register.select("doc_id"), "doc_id", "left_semi")
-    return latest_versions(usable).select(*LINE_COLUMNS)
-
-
-def quarantine(lines: DataFrame, register: DataFrame) -> DataFrame:
-    """Rows kept out of the current table, each with a reason.
+def classify(lines: DataFrame, register: DataFrame) -> DataFrame:
+    """Every raw row with the ``reason`` that keeps it out of the current table, or null.
 
     Reasons: ``repeat`` (an exact copy of an earlier row), ``superseded``
     (an older version), ``unregistered`` (doc_id not in the register),
     ``null_text`` and ``blank_text`` (the current version has no usable text).
+    Copies share their line key, so one shuffle serves both rankings.
     """
-    copies = Window.partitionBy("line_id").orderBy("ingested_at")
-    numbered = lines.withColumn("_copy", F.row_number().over(copies))
-    repeats = numbered.filter("_copy > 1").drop("_copy").withColumn("reason", F.lit("repeat"))
-    distinct_rows = numbered.filter("_copy = 1").drop("_copy")
-    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("ingested_at").desc(), F.col("line_id").desc())
-    ranked = distinct_rows.withColumn("_rn", F.row_number().over(w))
-    superseded = ranked.filter("_rn > 1").drop("_rn").withColumn("reason", F.lit("superseded"))
-    current = ranked.filter("_rn = 1").drop("_rn")
+    newest = Window.partitionBy(*LINE_KEY).orderBy(F.col("ingested_at").desc(), F.col("line_id").desc())
+    copies = Window.partitionBy(*LINE_KEY, "line_id").orderBy("ingested_at")
+    ranked = lines.withColumn("_version", F.dense_rank().over(newest)).withColumn("_copy", F.row_number().over(copies))
     registered = register.select("doc_id", F.lit(True).alias("_reg"))
-    field = first_field("text")
-    current = current.join(registered, "doc_id", "left").withColumn(
-        "reason",
-        F.when(F.col("_reg").isNull(), "unregistered")
+    reason = (
+        F.when(F.col("_copy") > 1, "repeat")
+        .when(F.col("_version") > 1, "superseded")
+        .when(F.col("_reg").isNull(), "unregistered")
         .when(F.col("text").isNull(), "null_text")
-        .when(is_blank(field), "blank_text"),
+        .when(is_blank(first_field("text")), "blank_text")
+    )
+    return ranked.join(registered, "doc_id", "left").select(
+        "line_id", "doc_id", "line_no", "text", "ingested_at", reason.alias("reason")
     )
-    bad_current = current.filter(F.col("reason").isNotNull()).drop("_reg")
-    cols = ["line_id", "doc_id", "line_no", "text", "ingested_at", "reason"]
-    return repeats.select(*cols).unionByName(superseded.select(*cols)).unionByName(bad_current.select(*cols))
 
 
-def load_counts(lines: DataFrame, register: DataFrame) -> DataFrame:
+def quarantine(classified: DataFrame) -> DataFrame:
+    """The rows of :func:`classify` that are kept out of the current table."""
+    return classified.filter(F.col("reason").isNotNull())
+
+
+def load_counts(classified: DataFrame) -> DataFrame:
     """One-row summary of a load: raw rows and quarantined rows by reason."""
     reasons = ["repeat", "superseded", "unregistered", "null_text", "blank_text"]
-    raw_rows = lines.select(F.count("*")).scalar()
-    counts = quarantine(lines, register).agg(
-        *[F.count_if(F.col("reason") == r).alias(r) for r in reasons]
-    )
-    return counts.select(raw_rows.alias("raw_rows"), *reasons)
+    return classified.agg(F.count("*").alias("raw_rows"), *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import materialize
+
 SUMMARY_SCHEMA = "word string, c long, d long, n long"
 
 
@@ -57,7 +59,7 @@ def frequent_words(tokens: DataFrame, k: int, m: int | None = None) -> DataFrame
     within ``[count, count + T/(m+1)]``.
     """
     m = m or 4 * k
-    parts = tokens.select("word").mapInPandas(_summarise(m), SUMMARY_SCHEMA)
+    parts = materialize(tokens.select("word").mapInPandas(_summarise(m), SUMMARY_SCHEMA), "word_summaries")
     totals = parts.filter(F.col("word").isNull()).agg(F.sum("d").alias("D"), F.sum("n").alias("T"))
     sums = parts.filter(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("c"))
     row = totals.collect()[0]

@@ -18,7 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import glob_to_regex, glob_to_regex_col, trim_white_space
+from quire.functions.text import glob_to_regex, trim_white_space, words
+
+# A run of the characters a word can hold, '_' excepted.
+SINGLE_WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 MAX_TOPICS = 2_000
 MAX_GLOBS = 5_000
@@ -149,6 +152,26 @@ def with_shares(lookup: DataFrame) -> DataFrame:
     )
 
 
+def phrases(dictionary: DataFrame) -> DataFrame:
+    """``dictionary, topic, word``: entries of several words, the words joined by single spaces."""
+    parts = F.regexp_extract_all("pattern", F.lit(SINGLE_WORD_PATTERN), 0)
+    entries = dictionary.filter("not is_glob").select("dictionary", "topic", parts.alias("parts"))
+    return entries.filter(F.size("parts") > 1).select("dictionary", "topic", F.array_join("parts", " ").alias("word")).distinct()
+
+
+def words_and_phrases(text: str, listed: DataFrame) -> Column:
+    """The words of a text in order, those of a listed phrase as one item joined by spaces.
+
+    The longest phrase starting at a word wins.  The phrases, written by
+    analysts, become one regular expression over the text's words.
+    """
+    found = [r["word"] for r in listed.select("word").distinct().collect()]
+    found.sort(key=lambda phrase: (-phrase.count(" "), phrase))
+    item = "|".join([*found, "[^ ]+"])
+    spaced = F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
+    return F.regexp_extract_all(spaced, F.lit(f"(?<= )(?:{item})(?= )"), 0)
+
+
 def keyword_contexts(hits: DataFrame, tokens: DataFrame, width: int) -> DataFrame:
     """The ``width`` tokens before and after each hit position.
 

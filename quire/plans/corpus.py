@@ -15,19 +15,32 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import clean, trim_white_space
+from quire.functions.text import clean, is_blank, trim_white_space
 from quire.operators import documents, lines, register, rewrite, tokens, topics
 from quire.session import materialize
 from quire.sources.tables import Tables
 
 
 class Corpus:
-    """Stages of the manifesto pipeline for the tables in ``tables_dir``."""
+    """Stages of the manifesto pipeline for the tables in ``tables_dir``.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``text_lines`` (``doc_id, line_no, text``) and ``word_vectors`` (``word,
+    vector``) take the place of the tables of loaded lines and vectors, for
+    example when both were read from text files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        text_lines: DataFrame | None = None,
+        word_vectors: DataFrame | None = None,
+    ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
+        self.text_lines = text_lines
+        self.word_vectors = word_vectors if word_vectors is not None else self.tables.word_vectors
         self._sentence_tokens: dict = {}
         self._party_lines: dict = {}
 
@@ -57,10 +70,19 @@ class Corpus:
         return topics.load_topics(self.dictionary)
 
     # -- lines and documents ------------------------------------------------
-    def current_lines(self) -> DataFrame:
-        """Current usable lines of registered manifestos with their party."""
-        cur = lines.current_lines(self.tables.manifesto_lines, self.tables.manifestos)
-        return cur.join(self.register.select("doc_id", "party"), "doc_id")
+    def current_lines(self, parties: list[str] | None = None) -> DataFrame:
+        """Current usable lines of registered manifestos (of the listed parties) with their party."""
+        chosen = self.register.select("doc_id", "party")
+        if parties is not None:
+            chosen = chosen.filter(F.col("party").isin(parties))
+        if self.text_lines is not None:
+            cur = lines.with_first_field(self.text_lines).filter(~is_blank("text"))
+        else:
+            raw = self.tables.manifesto_lines
+            if parties is not None:
+                raw = raw.join(chosen, "doc_id", "left_semi")
+            cur = lines.current_lines(raw, self.tables.manifestos)
+        return cur.join(chosen, "doc_id")
 
     @cached_property
     def positioned_lines(self) -> DataFrame:
@@ -87,9 +109,10 @@ class Corpus:
     def trimmed_pages(self) -> DataFrame:
         return self.compounded_pages().withColumn("text", trim_white_space("text"))
 
-    def page_units(self) -> DataFrame:
+    def page_units(self, compound: bool = True) -> DataFrame:
         """Non-empty pages with ``unit_no`` (gaps kept) and ``unit_id``."""
-        return number_units(self.trimmed_pages(), "page_no")
+        pages = self.trimmed_pages() if compound else self.repaired_pages().withColumn("text", trim_white_space("text"))
+        return number_units(pages, "page_no")
 
     def page_word_tokens(self) -> DataFrame:
         return tokens.tokenize(self.page_units())
@@ -110,10 +133,8 @@ class Corpus:
             return documents.split_sentences(self.positioned_lines)
         key = tuple(sorted(set(parties)))
         if key not in self._party_lines:
-            chosen = self.register.filter(F.col("party").isin(list(key))).select("doc_id")
-            raw = self.tables.manifesto_lines.join(chosen, "doc_id", "left_semi")
-            own = lines.current_lines(raw, self.tables.manifestos).join(self.register.select("doc_id", "party"), "doc_id")
-            positioned = documents.positioned_lines(own.select("doc_id", "line_no", "party", "text"))
+            own = self.current_lines(list(key)).select("doc_id", "line_no", "party", "text")
+            positioned = documents.positioned_lines(own)
             self._party_lines[key] = materialize(positioned, "party_lines")
         return documents.split_sentences(self._party_lines[key])
 

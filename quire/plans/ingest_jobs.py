@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import first_field, is_blank
+from quire.functions.text import is_blank
 from quire.operators import documents, lines, register
 from quire.operators.upsert import LineTable
 from quire.plans.corpus import Corpus
-from quire.session import new_work_path
+from quire.session import materialize, new_work_path
 from quire.sources.tables import Tables
 
 CURRENT_SCHEMA = "doc_id bigint, line_no bigint, line_id bigint, text string, ingested_at timestamp"
@@ -23,11 +23,12 @@ def ingest_manifesto_lines(spark: SparkSession, tables_dir: str, output_dir: str
     ``output_dir`` and returns the written line table.
     """
     t = Tables(spark, tables_dir)
-    raw, reg = t.manifesto_lines, t.manifestos
     out = output_dir or new_work_path(spark, "ingest_manifesto_lines")
-    lines.current_lines(raw, reg).write.mode("overwrite").parquet(f"{out}/current")
-    lines.quarantine(raw, reg).write.mode("overwrite").parquet(f"{out}/quarantine")
-    lines.load_counts(raw, reg).write.mode("overwrite").parquet(f"{out}/counts")
+    rows = materialize(lines.classify(t.manifesto_lines, t.manifestos), "classified_lines")
+    current = lines.with_first_field(rows.filter(F.col("reason").isNull()))
+    current.select(*lines.LINE_COLUMNS).write.mode("overwrite").parquet(f"{out}/current")
+    lines.quarantine(rows).write.mode("overwrite").parquet(f"{out}/quarantine")
+    lines.load_counts(rows).write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.schema(CURRENT_SCHEMA).parquet(f"{out}/current")
 
 
@@ -39,7 +40,7 @@ def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw row exactly once.
     """
     t = Tables(spark, tables_dir)
-    return lines.quarantine(t.manifesto_lines, t.manifestos)
+    return lines.quarantine(lines.classify(t.manifesto_lines, t.manifestos))
 
 
 def load_days(raw: DataFrame) -> dict[str, str]:
@@ -150,16 +151,3 @@ def page_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
         .otherwise("mismatch")
     )
     return out.withColumn("status", status)
-
-
-__all__ = [
-    "ingest_manifesto_lines",
-    "upsert_manifesto_lines",
-    "quarantined_lines",
-    "validate_register",
-    "assemble_documents",
-    "duplicate_line_report",
-    "page_count_reconciliation",
-    "load_days",
-    "first_field",
-]

@@ -11,6 +11,7 @@ from quire.plans.term_jobs import feature_rows, label_of, later, vocabulary
 from quire.plans.text_jobs import party_sentence_units
 from quire.session import ensure_checkpoint_dir, new_work_path
 from quire.sources.tables import Tables
+from quire.sources.text_files import read_text_lines, read_word_vectors
 
 DIM = 200
 
@@ -129,7 +130,7 @@ def load_word_vectors(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 def trusted_vectors(c: Corpus, dim: int = DIM) -> DataFrame:
-    return vectors.validate_word_vectors(c.tables.word_vectors, dim)[0]
+    return vectors.validate_word_vectors(c.word_vectors, dim)[0]
 
 
 @with_default_pair
@@ -209,7 +210,13 @@ def predict_probability(spark: SparkSession, tables_dir: str, party_a: str | Non
 def embedding_model_evaluation(spark: SparkSession, tables_dir: str, party_a: str | None = None, party_b: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Confusion counts and accuracy of the embedding model; predictions written."""
     out = output_dir or new_work_path(spark, "embedding_model_evaluation")
-    fit, means = fit_embedding_model(Corpus(spark, tables_dir), party_a, party_b, f"{out}/model")
+    return evaluate_embedding_model(Corpus(spark, tables_dir), party_a, party_b, out)
+
+
+def evaluate_embedding_model(c: Corpus, party_a: str, party_b: str, out: str) -> DataFrame:
+    """Fit the embedding model, write it with its predictions and fit facts, and count its hits."""
+    spark = c.spark
+    fit, means = fit_embedding_model(c, party_a, party_b, f"{out}/model")
     fit.predict(means).select("doc_id", "unit_no", "label", "probability").write.mode("overwrite").parquet(
         f"{out}/predictions"
     )
@@ -220,6 +227,36 @@ def embedding_model_evaluation(spark: SparkSession, tables_dir: str, party_a: st
     return models.with_accuracy(models.confusion(pred, levels_of(party_a, party_b)))
 
 
+@with_default_pair
+def classify_text_files(
+    spark: SparkSession,
+    tables_dir: str,
+    party_a: str | None = None,
+    party_b: str | None = None,
+    *,
+    text_files: str,
+    vector_files: str,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Confusion counts of the embedding model, texts and word vectors read from delivered files.
+
+    ``text_files`` holds one ``<doc_id>.txt`` per manifesto and
+    ``vector_files`` lines of a word and its values; the register and the
+    stop lists come from ``tables_dir``.  Stop words of either party are
+    removed from both parties' sentences.  Vector lines that cannot be used
+    are written to ``vector_quarantine/``, convergence to ``fit/``.
+    """
+    out = output_dir or new_work_path(spark, "classify_text_files")
+    delivered, unusable = read_word_vectors(spark, vector_files, DIM)
+    unusable.write.mode("overwrite").parquet(f"{out}/vector_quarantine")
+    # an unusable line still counts as a second line of its word
+    no_vector = unusable.select(F.substring_index("line", " ", 1).alias("word"), F.lit(None).cast("array<double>").alias("vector"))
+    c = Corpus(spark, tables_dir, read_text_lines(spark, text_files), delivered.unionByName(no_vector))
+    own = F.col("party").isNull() | F.col("party").isin(party_a, party_b)
+    c.stop_lexicon = c.stop_lexicon.filter(own).withColumn("party", F.lit(None).cast("string"))
+    return evaluate_embedding_model(c, party_a, party_b, out)
+
+
 def vector_coverage_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each party's sentence tokens (and distinct words) that have a vector."""
     c = Corpus(spark, tables_dir)

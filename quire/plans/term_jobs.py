@@ -6,6 +6,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quire.functions.text import words
 from quire.operators import sketches, terms
 from quire.plans.corpus import Corpus, default_pair, with_default_pair
 from quire.session import materialize
@@ -249,8 +250,8 @@ def sentence_length_quantiles(
     spark: SparkSession, tables_dir: str, qs: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
 ) -> DataFrame:
     """Approximate quantiles of tokens per sentence (stop words included), per party."""
-    toks = Corpus(spark, tables_dir).sentence_word_tokens().filter(F.col("party").isNotNull())
-    lengths = toks.groupBy("party", "doc_id", "unit_no").agg(F.count("*").alias("length"))
+    units = Corpus(spark, tables_dir).sentence_units().filter(F.col("party").isNotNull())
+    lengths = units.select("party", F.size(words("text")).cast("long").alias("length")).filter("length > 0")
     per = lengths.groupBy("party").agg(
         F.count("*").alias("sentences"), F.percentile_approx("length", list(qs), accuracy).alias("_q")
     )

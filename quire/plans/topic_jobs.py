@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import WORD_PATTERN
 from quire.operators import topics
+from quire.operators.tokens import remove_stop_words
 from quire.plans.corpus import Corpus
-from quire.session import new_work_path
+from quire.session import ensure_checkpoint_dir, materialize, new_work_path
 
 SCORE_COLUMNS = ["doc_id", "unit_no", "party", "dictionary", "topic", "hits", "unmatched", "total", "prop"]
 
@@ -75,8 +75,6 @@ def global_position(df: DataFrame, order: list[str], out: str = "position") -> D
     Range-partition and sort, then add per-partition offsets; the sorted
     table is checkpointed so positions refer to fixed partition contents.
     """
-    from quire.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     ordered = (
         df.repartitionByRange(*order)
@@ -173,6 +171,33 @@ def glob_pattern_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.join(vocab_counts, "word").select("dictionary", "topic", "pattern", "word", "n")
 
 
+def phrase_topic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic scores of every page, listed phrases found without a rewrite rule.
+
+    A phrase is a dictionary entry of several words, such as ``net_zero`` or
+    ``low-carbon``.  Reading a page from left to right, the longest phrase
+    that starts at a token becomes one token, before stop words go.
+    ``phrase_hits`` is the part of ``hits`` that comes from phrases.
+    """
+    c = Corpus(spark, tables_dir)
+    listed = topics.phrases(c.dictionary)
+    pages = c.page_units(compound=False).filter(F.col("party").isNotNull())
+    found = pages.select("doc_id", "unit_no", "party", F.explode(topics.words_and_phrases("text", listed)).alias("word"))
+    single = c.stop_lexicon.filter(~F.col("word").contains(" "))
+    toks = materialize(remove_stop_words(found, single), "words_and_phrases")
+    is_phrase = F.col("word").contains(" ")
+    matches = topics.pattern_matches(toks.filter(~is_phrase), c.dictionary, c.topics)
+    matches = matches.select("dictionary", "topic", "word").unionByName(listed.select("dictionary", "topic", "word")).distinct()
+    keys = ["doc_id", "unit_no", "dictionary", "topic"]
+    hits = toks.join(matches, "word").groupBy(*keys).agg(F.count("*").alias("hits"), F.count_if(is_phrase).alias("phrase_hits"))
+    units = toks.groupBy("doc_id", "unit_no", "party").agg(F.count("*").alias("total"))
+    cells = units.crossJoin(c.dictionary.select("dictionary", "topic").distinct())
+    scores = cells.join(hits, keys, "left").fillna(0, ["hits", "phrase_hits"])
+    return scores.withColumn("prop", F.col("hits") / F.col("total")).select(
+        "doc_id", "unit_no", "party", "dictionary", "topic", "hits", "phrase_hits", "total", "prop"
+    )
+
+
 def keyword_in_context(spark: SparkSession, tables_dir: str, width: int = 5) -> DataFrame:
     """Every dictionary hit on a page with the ``width`` words on each side.
 

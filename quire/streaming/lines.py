@@ -1,13 +1,11 @@
 """Streaming ingestion: keep the current version of every line as rows arrive.
 
 Rows are read as a file stream with a declared schema.  Unusable rows
-(unregistered manifesto, blank first field) are dropped before any state is
-kept.  A streaming aggregation holds, per ``(doc_id, line_no)``, the latest
-usable version seen so far (``max`` of ``(ingested_at, line_id, text)``) in
-the checkpointed state store; late rows simply update it, so nothing is
-dropped for lateness.  Each micro-batch's changed keys are upserted into a
-restartable :class:`~quire.operators.upsert.LineTable` under the batch id,
-which makes replays after a restart harmless.
+(unregistered manifesto, blank first field) are dropped.  The latest version
+of each line within a micro-batch is added to a restartable
+:class:`~quire.operators.upsert.LineTable` under the batch id.  That table
+picks the latest version over all batches, so the stream itself keeps no
+state, late rows need no watermark, and replays after a restart are harmless.
 """
 
 from __future__ import annotations
@@ -15,9 +13,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quire.functions.text import first_field, is_blank
+from quire.operators.lines import latest_versions
 from quire.operators.upsert import LineTable
 from quire.session import new_work_path
 from quire.sources.tables import MANIFESTO_LINES, Tables, conform, table_path
@@ -50,14 +48,6 @@ def usable_stream(raw: DataFrame, register: DataFrame) -> DataFrame:
     return rows.join(register.select("doc_id"), "doc_id", "left_semi")
 
 
-def latest_per_line(rows: DataFrame) -> DataFrame:
-    """Streaming aggregation: the latest version of each line seen so far."""
-    best = F.max(F.struct("ingested_at", "line_id", "text")).alias("v")
-    return rows.groupBy("doc_id", "line_no").agg(best).select(
-        "doc_id", "line_no", "v.line_id", "v.text", "v.ingested_at"
-    )
-
-
 def run_line_stream(
     spark: SparkSession,
     source: str,
@@ -70,14 +60,13 @@ def run_line_stream(
     Calling it again with the same ``output_dir`` resumes from the checkpoint.
     """
     table = LineTable(spark, f"{output_dir}/table")
-    changed = latest_per_line(usable_stream(stream_source(spark, source, max_files_per_trigger), register))
+    rows = usable_stream(stream_source(spark, source, max_files_per_trigger), register)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(f"{batch_id:012d}", batch)
+        table.apply(f"{batch_id:012d}", latest_versions(batch))
 
     query = (
-        changed.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        rows.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -5,7 +5,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from quire.streaming import counts, lines
+from quire.streaming import counts, lines, page_scores
 from tests import brute
 from tests.conftest import data_dir
 
@@ -111,3 +111,12 @@ def test_stream_topic_counts(spark, tmp_path, day_files):
             hits[(p, *dt)] += sum(1 for w in ws if any(brute.glob_match(w, x) for x in pats))
     expected = {(p, *dt): (hits[(p, *dt)], tokens[p]) for p in tokens if tokens[p] > 0 for dt in topics}
     assert {(r["party"], r["dictionary"], r["topic"]): (r["hits"], r["tokens"]) for r in got} == expected
+
+
+def test_stream_page_topic_scores(spark, tmp_path, day_files):
+    got = run_in_two_halves(
+        tmp_path, day_files,
+        lambda source, output_dir: page_scores.stream_page_topic_scores(spark, data_dir(D), output_dir=output_dir, source=source),
+    ).collect()
+    expected = brute.topic_scores(data_dir(D))
+    assert sorted(tuple(r)[:8] for r in got) == sorted(r[:8] for r in expected) and got
