@@ -35,11 +35,11 @@ def running_sum(
     column (rows of one block are contiguous in the order).  When ``total`` is
     given, the group-wide sum is added under that name as well.
 
-    The input is shuffled once, by ``(keys, block)``: the running sum inside
-    each block and the block total are windows over that partitioning, the
-    small table of block totals is turned into offsets, and the offsets are
-    joined back.  Both uses of the shuffled input share one exchange, so the
-    input is computed once.
+    The running sum inside each block and the block total are windows
+    partitioned by ``(keys, block)``; the small table of block totals is
+    turned into offsets, and the offsets are joined back.  Spark computes the
+    input twice, the second time with only the key, order and value columns,
+    so callers store an input that is costly to compute.
     """
     keys = list(keys)
     d = df.withColumn("_rs_blk", F.floor(F.col(block_on) / F.lit(block_size))).withColumn(

@@ -118,13 +118,18 @@ class Corpus:
         return tokens.tokenize(self.page_units())
 
     @cached_property
-    def _page_tokens(self) -> DataFrame:
-        toks = tokens.remove_stop_words(self.page_word_tokens(), self.stop_lexicon)
-        return materialize(toks, "page_tokens")
+    def _stored_page_tokens(self) -> DataFrame:
+        return materialize(self.page_tokens(stored=False), "page_tokens")
 
-    def page_tokens(self) -> DataFrame:
-        """Page tokens without stop words: ``doc_id, unit_no, token_no, party, word``."""
-        return self._page_tokens
+    def page_tokens(self, stored: bool = True) -> DataFrame:
+        """Page tokens without stop words: ``doc_id, unit_no, token_no, party, word``.
+
+        They are written once per job, for jobs that read them several times;
+        a job that reads them once passes ``stored=False``.
+        """
+        if stored:
+            return self._stored_page_tokens
+        return tokens.remove_stop_words(self.page_word_tokens(), self.stop_lexicon)
 
     # -- sentences -------------------------------------------------------------
     def sentences(self, parties: list[str] | None = None) -> DataFrame:
@@ -150,11 +155,13 @@ class Corpus:
     def sentence_word_tokens(self, parties: list[str] | None = None, compound: bool = False) -> DataFrame:
         return tokens.tokenize(self.sentence_units(compound, parties))
 
-    def sentence_tokens(self, parties: list[str] | None = None, compound: bool = False) -> DataFrame:
-        """Sentence tokens without stop words (written once per job and choice of parties)."""
+    def sentence_tokens(self, parties: list[str] | None = None, compound: bool = False, stored: bool = True) -> DataFrame:
+        """Sentence tokens without stop words, written once per job and choice of parties if ``stored``."""
+        toks = tokens.remove_stop_words(self.sentence_word_tokens(parties, compound), self.stop_lexicon)
+        if not stored:
+            return toks
         key = (tuple(parties) if parties is not None else None, compound)
         if key not in self._sentence_tokens:
-            toks = tokens.remove_stop_words(self.sentence_word_tokens(parties, compound), self.stop_lexicon)
             self._sentence_tokens[key] = materialize(toks, "sentence_tokens")
         return self._sentence_tokens[key]
 

@@ -64,18 +64,18 @@ def manifesto_positions(spark: SparkSession, tables_dir: str, party_a: str | Non
 
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word in each party's pages (stop words removed)."""
-    toks = Corpus(spark, tables_dir).page_tokens().filter(F.col("party").isNotNull())
+    toks = Corpus(spark, tables_dir).page_tokens(stored=False).filter(F.col("party").isNotNull())
     return terms.term_counts(toks, ["party"])
 
 
 def unit_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word in each page of every manifesto."""
-    return terms.term_counts(Corpus(spark, tables_dir).page_tokens(), ["doc_id", "unit_no"])
+    return terms.term_counts(Corpus(spark, tables_dir).page_tokens(stored=False), ["doc_id", "unit_no"])
 
 
 def document_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sparse row per page over the vocabulary indexed in code point order."""
-    counts = unit_term_counts(spark, tables_dir)
+    counts = materialize(unit_term_counts(spark, tables_dir), "page_counts")
     vocab = terms.index_words(counts)
     n_features = vocab.select(F.count("*")).scalar()
     rows = terms.sparse_rows(counts, vocab, ["doc_id", "unit_no"])
@@ -84,7 +84,7 @@ def document_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def sentence_tf_idf(c: Corpus, parties: list[str] | None = None, toks: DataFrame | None = None) -> DataFrame:
+def sentence_tf_idf(c: Corpus, parties: list[str], toks: DataFrame | None = None) -> DataFrame:
     toks = toks if toks is not None else c.sentence_tokens(parties=parties)
     toks = toks.filter(F.col("party").isNotNull())
     return terms.tf_idf(terms.term_counts(toks, ["party"]), "party")
@@ -92,7 +92,8 @@ def sentence_tf_idf(c: Corpus, parties: list[str] | None = None, toks: DataFrame
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinctiveness of each word for each party, a party being one document."""
-    return sentence_tf_idf(Corpus(spark, tables_dir))
+    toks = Corpus(spark, tables_dir).sentence_tokens(stored=False).filter(F.col("party").isNotNull())
+    return terms.tf_idf(materialize(terms.term_counts(toks, ["party"]), "party_counts"), "party")
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
@@ -184,7 +185,7 @@ def class_balance(spark: SparkSession, tables_dir: str, party_a: str | None = No
 def matrix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and sparsity of each party's page-by-word count matrix."""
     c = Corpus(spark, tables_dir)
-    counts = terms.term_counts(c.page_tokens().filter(F.col("party").isNotNull()), ["party", "doc_id", "unit_no"])
+    counts = terms.term_counts(c.page_tokens(stored=False).filter(F.col("party").isNotNull()), ["party", "doc_id", "unit_no"])
     return terms.matrix_summary(counts, "party", ["doc_id", "unit_no"])
 
 
@@ -218,8 +219,8 @@ def separation_check(spark: SparkSession, tables_dir: str, party_a: str | None =
 
 def tf_idf_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of page words with each manifesto as one document."""
-    counts = terms.term_counts(Corpus(spark, tables_dir).page_tokens(), ["doc_id"])
-    return terms.tf_idf(counts, "doc_id")
+    counts = terms.term_counts(Corpus(spark, tables_dir).page_tokens(stored=False), ["doc_id"])
+    return terms.tf_idf(materialize(counts, "document_counts"), "doc_id")
 
 
 def distinct_words_per_party(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +236,7 @@ def distinct_words_per_party(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of each party's vocabulary size (relative error ``rsd``)."""
-    toks = Corpus(spark, tables_dir).page_tokens().filter(F.col("party").isNotNull())
+    toks = Corpus(spark, tables_dir).page_tokens(stored=False).filter(F.col("party").isNotNull())
     return toks.groupBy("party").agg(
         F.count("*").alias("tokens"), F.approx_count_distinct("word", rsd).alias("words_estimate")
     )
@@ -243,7 +244,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """Words with at least 1/k of all page tokens, from a bounded-memory summary."""
-    return sketches.frequent_words(Corpus(spark, tables_dir).page_tokens(), k)
+    return sketches.frequent_words(Corpus(spark, tables_dir).page_tokens(stored=False), k)
 
 
 def sentence_length_quantiles(

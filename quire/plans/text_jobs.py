@@ -55,7 +55,7 @@ def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page tokens without the shared and party-specific stop words."""
-    return Corpus(spark, tables_dir).page_tokens().select(*TOKEN_COLUMNS)
+    return Corpus(spark, tables_dir).page_tokens(stored=False).select(*TOKEN_COLUMNS)
 
 
 def party_sentence_units(c: Corpus, party_names: list[str]) -> DataFrame:

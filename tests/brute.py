@@ -6,7 +6,6 @@ check the Spark jobs row by row.
 
 from __future__ import annotations
 
-import fnmatch
 import math
 from collections import Counter, defaultdict
 
@@ -222,5 +221,3 @@ def tf_idf(counts: dict):
             out[(g, w)] = (n, tf, idf, tf * idf)
     return out
 
-
-__all__ = ["fnmatch"]

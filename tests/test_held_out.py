@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from quire.plans import model_jobs
+from quire.plans import model_jobs, term_jobs
 from quire.plans.corpus import Corpus, default_pair
 from tests.conftest import data_dir
 
@@ -73,9 +73,14 @@ def test_summary_matches_predictions(spark, run):
 
 
 def test_term_predictors_come_from_training_sentences(run):
-    c, a, b, _, _ = run
+    c, a, b, pred, _ = run
     toks = c.sentence_tokens(parties=[a, b])
-    flag = model_jobs.held_out_flag()
-    train_words = {r["word"] for r in toks.filter(~flag).select("word").distinct().collect()}
-    vocab = model_jobs.vocabulary(c, a, b, toks=toks.filter(~flag))
-    assert {r["word"] for r in vocab.collect()} <= train_words
+    vocab = term_jobs.vocabulary(c, a, b, toks=toks.filter(~model_jobs.held_out_flag()))
+    everything = term_jobs.vocabulary(c, a, b, toks=toks)
+    assert {r["word"] for r in vocab.collect()} != {r["word"] for r in everything.collect()}
+    rows = term_jobs.feature_rows(c, a, b, vocab, toks).toPandas()
+    rows["words"] = [str((list(i), list(n))) for i, n in zip(rows["indices"], rows["counts"])]
+    # sentences that look alike to the training vocabulary must get the same probability
+    term = pred[pred["model"] == "term"].merge(rows[["doc_id", "unit_no", "words"]], on=["doc_id", "unit_no"])
+    spread = term.groupby("words")["probability"].agg(lambda p: p.max() - p.min())
+    assert len(term) == len(rows) and len(spread) > 10 and spread.max() < 1e-9
