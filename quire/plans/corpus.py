@@ -40,7 +40,7 @@ class Corpus:
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
         self.text_lines = text_lines
-        self.word_vectors = word_vectors if word_vectors is not None else self.tables.word_vectors
+        self._word_vectors = word_vectors
         self._sentence_tokens: dict = {}
         self._party_lines: dict = {}
 
@@ -49,6 +49,10 @@ class Corpus:
     def register(self) -> DataFrame:
         return register.normalise_register(self.tables.manifestos)
 
+    @cached_property
+    def word_vectors(self) -> DataFrame:
+        return self._word_vectors if self._word_vectors is not None else self.tables.word_vectors
+
     @cached_property
     def repair_rules(self) -> rewrite.RuleSet:
         return rewrite.load_rules(self.tables.rewrite_rules, "repair")
