@@ -14,6 +14,10 @@ from quire.llm import line_quality, near_duplicates, packing, personal_data, rep
 from quire.session import materialize
 
 
+#: Percent of shared shingles from which a document counts as a copy of another.
+COPY_SIMILARITY = 80
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -31,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return near_duplicates.keep_one_of_each(docs).select(*docs.columns)
+    return near_duplicates.keep_one_of_each(docs, similarity=COPY_SIMILARITY).select(*docs.columns)
 
 
 def redact_identifiers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

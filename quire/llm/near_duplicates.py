@@ -27,12 +27,10 @@ from quire.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 85
-TREES = 8
 DEPTH = 4
 SIGNATURE = 64
-#: Share of equal signature values above which two documents are candidates; at a
-#: true similarity of 0.85 it is 4.5 standard deviations below the expected share.
-CANDIDATE_SHARE = 0.6
+#: Chance at most that two documents just similar enough share the first value of no tree.
+MISSED = 3e-7
 #: Neighbours met in a crowded region of a tree.
 NEIGHBOURS = 2048
 TILE = 128
@@ -40,6 +38,20 @@ TILE = 128
 _TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+def tree_count(similarity: int) -> int:
+    """Trees needed so that documents of this similarity (in percent) meet in one of them."""
+    return next(t for t in range(1, SIGNATURE + 1) if (1 - similarity / 100) ** t <= MISSED or t == SIGNATURE)
+
+
+def candidate_share(similarity: int) -> float:
+    """Share of equal signature values from which two documents are candidates.
+
+    It lies 5.6 standard deviations below the share expected at ``similarity`` percent.
+    """
+    expected = similarity / 100
+    return expected - 5.6 * (expected * (1 - expected) / SIGNATURE) ** 0.5
+
+
 def shingle_sets(raw: list[bytes]) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of every text; letters A-Z count as a-z."""
     out: list[np.ndarray] = []
@@ -78,30 +90,35 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sets = shingle_sets(encoded(batch["text"]))
-        sizes = np.array([len(s) for s in sets], dtype=np.int64)
-        filled = np.flatnonzero(sizes)
-        out = pd.DataFrame({"id": batch["id"], "n_shingles": sizes, "h1": 0, "h2": 0, "orders": None, "signature": None})
-        if len(filled):
-            some = [sets[i] for i in filled]
-            flat, first = np.concatenate(some), np.cumsum([0, *map(len, some[:-1])])
-            for name, seed in (("h1", 1), ("h2", 2)):
-                whole = np.zeros(len(sets), dtype=np.int64)
-                whole[filled] = np.add.reduceat(mix(flat, seed), first).view(np.int64)
-                out[name] = whole
-            signatures = _signatures(some)
-            orders, short = np.empty(len(sets), dtype=object), np.empty(len(sets), dtype=object)
-            for i, row in zip(filled, signatures):
-                key = row[: TREES * DEPTH].astype(">u4").tobytes()
-                orders[i] = [key[t * 4 * DEPTH : (t + 1) * 4 * DEPTH] for t in range(TREES)]
-                short[i] = row.astype(np.uint8).tobytes()
-            out["orders"], out["signature"] = orders, short
-        yield out
-
-
-def _neighbour_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch(trees: int):
+    # every tree starts with a value of its own
+    places = (np.arange(trees)[:, None] + SIGNATURE // DEPTH * np.arange(DEPTH)) % SIGNATURE
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = shingle_sets(encoded(batch["text"]))
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            filled = np.flatnonzero(sizes)
+            out = pd.DataFrame({"id": batch["id"], "n_shingles": sizes, "h1": 0, "h2": 0, "orders": None, "signature": None})
+            if len(filled):
+                some = [sets[i] for i in filled]
+                flat, first = np.concatenate(some), np.cumsum([0, *map(len, some[:-1])])
+                for name, seed in (("h1", 1), ("h2", 2)):
+                    whole = np.zeros(len(sets), dtype=np.int64)
+                    whole[filled] = np.add.reduceat(mix(flat, seed), first).view(np.int64)
+                    out[name] = whole
+                signatures = _signatures(some)
+                orders, short = np.empty(len(sets), dtype=object), np.empty(len(sets), dtype=object)
+                for i, row in zip(filled, signatures):
+                    orders[i] = [key.tobytes() for key in row[places].astype(">u4")]
+                    short[i] = row.astype(np.uint8).tobytes()
+                out["orders"], out["signature"] = orders, short
+            yield out
+
+    return run
+
+
+def _neighbour_links(share: float):
     """Links between documents of one region of a tree whose signatures agree."""
 
     def links(ids: np.ndarray, signatures: list[bytes]) -> pd.DataFrame:
@@ -112,28 +129,31 @@ def _neighbour_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             agree = np.zeros((len(ids), len(ids)), dtype=np.uint8)
             for k in range(SIGNATURE):
                 agree += s[:, k][:, None] == s[:, k][None, :]
-        label = linked_groups(agree >= CANDIDATE_SHARE * SIGNATURE)
+        label = linked_groups(agree >= share * SIGNATURE)
         joined = label != np.arange(len(ids))
         return pd.DataFrame({"a": ids[joined], "b": ids[label[joined]]})
 
-    held_key, ids, signatures = None, [], []
-    for batch in batches:
-        out = []
-        region = batch["tree"].astype(str).str.cat(batch["order_key"].map(lambda k: k[:4].hex()))
-        for key, i, signature in zip(region, batch["id"], batch["signature"]):
-            if key != held_key or len(ids) >= 2 * NEIGHBOURS:
-                if len(ids) > 1:
-                    out.append(links(np.array(ids), signatures))
-                # in a crowded region the latest documents stay as neighbours of the next ones
-                keep = NEIGHBOURS if key == held_key else 0
-                ids, signatures = ids[len(ids) - keep :], signatures[len(signatures) - keep :]
-                held_key = key
-            ids.append(i)
-            signatures.append(signature)
-        if out:
-            yield pd.concat(out, ignore_index=True)
-    if len(ids) > 1:
-        yield links(np.array(ids), signatures)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held_key, ids, signatures = None, [], []
+        for batch in batches:
+            out = []
+            region = batch["tree"].astype(str).str.cat(batch["order_key"].map(lambda k: k[:4].hex()))
+            for key, i, signature in zip(region, batch["id"], batch["signature"]):
+                if key != held_key or len(ids) >= 2 * NEIGHBOURS:
+                    if len(ids) > 1:
+                        out.append(links(np.array(ids), signatures))
+                    # in a crowded region the latest documents stay as neighbours of the next ones
+                    keep = NEIGHBOURS if key == held_key else 0
+                    ids, signatures = ids[len(ids) - keep :], signatures[len(signatures) - keep :]
+                    held_key = key
+                ids.append(i)
+                signatures.append(signature)
+            if out:
+                yield pd.concat(out, ignore_index=True)
+        if len(ids) > 1:
+            yield links(np.array(ids), signatures)
+
+    return run
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -186,7 +206,7 @@ def near_duplicates(
     ensure_checkpoint_dir(spark)
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = named.mapInPandas(
-        _sketch, "id long, n_shingles long, h1 long, h2 long, orders array<binary>, signature binary"
+        _sketch(tree_count(similarity)), "id long, n_shingles long, h1 long, h2 long, orders array<binary>, signature binary"
     ).checkpoint()
     content = ["h1", "h2", "n_shingles"]
     known = sketches.filter("n_shingles > 0 AND id IS NOT NULL")
@@ -198,7 +218,7 @@ def near_duplicates(
         .repartitionByRange("tree", "order_key", "id")
         .sortWithinPartitions("tree", "order_key", "id")
     )
-    clusters = connected_components(trees.mapInPandas(_neighbour_links, "a long, b long"))
+    clusters = connected_components(trees.mapInPandas(_neighbour_links(candidate_share(similarity)), "a long, b long"))
     roots = clusters.select(F.col("component").alias("id"), "component").distinct()
     clusters = clusters.unionByName(roots).checkpoint()
     tiles = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
@@ -228,8 +248,10 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_one_of_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY
+) -> DataFrame:
     """``docs`` without the near duplicates of a document with a smaller id."""
-    groups = near_duplicates(docs, id_col, text_col)
+    groups = near_duplicates(docs, id_col, text_col, similarity)
     extra = groups.filter("id <> component").select(F.col("id").alias(id_col)).distinct()
     return docs.join(extra, id_col, "left_anti")

@@ -1,6 +1,7 @@
 """Corpus operators on small invented rows, nulls and repeats included."""
 
 import hashlib
+import math
 import os
 
 import numpy as np
@@ -8,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quire.llm import (
     line_quality,
     near_duplicates,
@@ -107,6 +109,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(frame(spark, texts).filter("false")).count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    base = prose(11, 204).split()
+    texts = [" ".join(base)]
+    for changed in (4, 5):  # 180 of 220 shingles shared, then 175 of 225
+        texts.append(" ".join(f"new{changed}" if i % 40 == 20 and i < 40 * changed else w for i, w in enumerate(base)))
+    left = corpus_pipeline.drop_near_duplicates(spark, frame(spark, texts), "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 3]
+
+
+def test_candidates_follow_the_similarity():
+    for similarity in (60, 80, 85, 95):
+        p, least = similarity / 100, math.ceil(64 * near_duplicates.candidate_share(similarity))
+        assert sum(math.comb(64, k) * p**k * (1 - p) ** (64 - k) for k in range(least)) < 2e-5
+        assert (1 - similarity / 100) ** near_duplicates.tree_count(similarity) <= 3e-7
+
+
 def test_quality_on_held_out_documents(spark):
     report = line_quality.quality_report(spark, data_dir("sf0.01"))
     labels = spark.read.parquet(data_dir("sf0.01") + "/labels.parquet")
