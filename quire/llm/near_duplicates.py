@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import encoded, linked_groups, mix, prefix_sums, slices, span_hash, whole_groups
@@ -34,6 +34,8 @@ MISSED = 3e-7
 #: Neighbours met in a crowded region of a tree.
 NEIGHBOURS = 2048
 TILE = 128
+#: A row's id (0 where it is null, then ``unnamed``) and the hash of its text, in order of precedence.
+KEY = ["unnamed", "id", "version"]
 
 _TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -99,7 +101,7 @@ def _sketch(trees: int):
             sets = shingle_sets(encoded(batch["text"]))
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
             filled = np.flatnonzero(sizes)
-            out = pd.DataFrame({"id": batch["id"], "n_shingles": sizes, "h1": 0, "h2": 0, "orders": None, "signature": None})
+            out = pd.DataFrame({**{k: batch[k] for k in KEY}, "n_shingles": sizes, "h1": 0, "h2": 0, "orders": None, "signature": None})
             if len(filled):
                 some = [sets[i] for i in filled]
                 flat, first = np.concatenate(some), np.cumsum([0, *map(len, some[:-1])])
@@ -173,11 +175,16 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _confirm(similarity: int):
+    group_key = ["cluster", "tile_a", "tile_b"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in whole_groups(batches, ["cluster", "tile_a", "tile_b"]):
+        # a row that was loaded several times is compared once
+        single = (batch.drop_duplicates([*group_key, "id"]) for batch in batches)
+        for batch in whole_groups(single, group_key):
+            batch = batch.drop_duplicates([*group_key, "id"], ignore_index=True)
             sets = shingle_sets(encoded(batch["text"]))
             out = []
-            for rows in batch.groupby(["cluster", "tile_a", "tile_b"], sort=False).indices.values():
+            for rows in batch.groupby(group_key, sort=False).indices.values():
                 group = [sets[i] for i in rows]
                 n = np.array([len(s) for s in group])
                 shared = _shared(group)
@@ -190,31 +197,39 @@ def _confirm(similarity: int):
     return run
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY
-) -> DataFrame:
-    """Near-duplicate group of every document: ``id``, ``n_shingles``, ``component``.
-
-    Two documents are linked when their sets share at least ``similarity``
-    percent of their union; ``component`` is the smallest id reachable over
-    links, the document's own included.  Null, empty and blank texts have no
-    shingles and are linked with nothing.  Ids are integers; rows with a null
-    id take no part and come back as their own group, repeated ids as often
-    as they come in.
+def _keys(id_col: str, text_col: str) -> list[Column]:
+    number = F.col(id_col).cast("long")
+    return [
+        number.isNull().alias("unnamed"),
+        F.coalesce(number, F.lit(0)).alias("id"),
+        F.xxhash64(F.col(text_col)).alias("version"),
+    ]
+
+
+def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, similarity: int) -> DataFrame:
+    """Every row's KEY, ``row`` number, ``n_shingles`` and ``lead``.
+
+    ``lead`` is the KEY and row number of the first row of the row's group, by
+    id, text hash and row number; it is null for texts without shingles.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = named.mapInPandas(
-        _sketch(tree_count(similarity)), "id long, n_shingles long, h1 long, h2 long, orders array<binary>, signature binary"
-    ).checkpoint()
+    ensure_checkpoint_dir(docs.sparkSession)
+    named = docs.select(*_keys(id_col, text_col), F.col(text_col).alias("text"))
+    sketches = (
+        named.mapInPandas(
+            _sketch(tree_count(similarity)),
+            "unnamed boolean, id long, version long, n_shingles long, h1 long, h2 long, orders array<binary>, signature binary",
+        )
+        .withColumn("row", F.monotonically_increasing_id())
+        .checkpoint()
+    )
     content = ["h1", "h2", "n_shingles"]
-    known = sketches.filter("n_shingles > 0 AND id IS NOT NULL")
-    kept = known.groupBy(*content).agg(F.min("id").alias("same_as")).checkpoint()
+    firsts = sketches.filter("n_shingles > 0").groupBy(*content).agg(F.min(F.struct(*KEY, "row")).alias("first"))
+    # the checkpoint fixes the numbers given to the distinct sets
+    kept = firsts.withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
     trees = (
-        known.join(kept.select(F.col("same_as").alias("id")).distinct(), "id", "left_semi")
-        .select("id", "signature", F.posexplode("orders").alias("tree", "order_key"))
+        sketches.join(kept.select(F.col("first.row").alias("row"), "node"), "row")
+        .select(F.col("node").alias("id"), "signature", F.posexplode("orders").alias("tree", "order_key"))
         .repartitionByRange("tree", "order_key", "id")
         .sortWithinPartitions("tree", "order_key", "id")
     )
@@ -222,36 +237,77 @@ def near_duplicates(
     roots = clusters.select(F.col("component").alias("id"), "component").distinct()
     clusters = clusters.unionByName(roots).checkpoint()
     tiles = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    placed = clusters.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+    placed = (
+        clusters.join(tiles, "component")
+        .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+        .withColumnRenamed("id", "node")
+        .join(kept.select("node", *[F.col("first")[k].alias(k) for k in KEY]), "node")
+    )
     members = (
-        named.join(placed, "id")
-        .select("id", "text", F.col("component").alias("cluster"), "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+        named.join(placed, KEY)
+        .select(F.col("node").alias("id"), "text", F.col("component").alias("cluster"), "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
         .select("id", "text", "cluster", F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"))
     )
     group = ["cluster", "tile_a", "tile_b"]
     links = members.repartition(*group).sortWithinPartitions(*group).mapInPandas(_confirm(similarity), "a long, b long")
-    found = connected_components(links).withColumnRenamed("id", "same_as").checkpoint()
-    groups = kept.join(found, "same_as", "left").select(*content, F.coalesce("component", "same_as").alias("component")).checkpoint()
-    return sketches.select("id", *content).join(groups, content, "left").select(
-        "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")
+    found = connected_components(links).withColumnRenamed("id", "node")
+    groups = kept.join(found, "node", "left").select(*content, "first", F.coalesce("component", "node").alias("component")).checkpoint()
+    leads = groups.groupBy("component").agg(F.min("first").alias("lead"))
+    leads = groups.join(leads, "component").select(*content, "lead").checkpoint()
+    return sketches.select(*KEY, "row", *content).join(leads, content, "left").select(*KEY, "row", "n_shingles", "lead")
+
+
+def _is_lead() -> Column:
+    return F.coalesce(F.col("row") == F.col("lead.row"), F.lit(True))
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY
+) -> DataFrame:
+    """Near-duplicate group of every row: ``id``, ``n_shingles``, ``component``, ``kept``.
+
+    Two texts are linked when their sets share at least ``similarity`` percent
+    of their union; ``component`` is the smallest id reachable over links, the
+    row's own included, and null if no row of the group has an id.  ``kept``
+    marks exactly one row of each group: the first by id, nulls last, then by
+    the hash of the text.  Null, empty and blank texts have no shingles, are
+    linked with nothing and are all kept.  Ids are integers and may repeat.
+    """
+    own = F.when(~F.col("unnamed"), F.col("id"))
+    lead = F.when(~F.col("lead.unnamed"), F.col("lead.id"))
+    return _grouped_rows(docs, id_col, text_col, similarity).select(
+        own.alias("id"),
+        "n_shingles",
+        F.when(F.col("lead").isNull(), own).otherwise(lead).alias("component"),
+        _is_lead().alias("kept"),
     )
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one to keep."""
     groups = near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
-    return groups.select(
-        F.col("id").alias("doc_id"),
-        "n_shingles",
-        F.col("component").alias("component_id"),
-        (F.col("id") == F.col("component")).alias("kept"),
-    )
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
 
 
 def keep_one_of_each(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY
 ) -> DataFrame:
-    """``docs`` without the near duplicates of a document with a smaller id."""
-    groups = near_duplicates(docs, id_col, text_col, similarity)
-    extra = groups.filter("id <> component").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(extra, id_col, "left_anti")
+    """``docs`` with one row of each near-duplicate group, the one that :func:`near_duplicates` marks.
+
+    Of rows equal in id and text the one whose columns have the smallest hash stays.
+    """
+    again = F.struct(*KEY) == F.struct(*[F.col("lead")[k] for k in KEY])
+    extra = (
+        _grouped_rows(docs, id_col, text_col, similarity)
+        .filter(~_is_lead())
+        .select(*KEY, again.alias("again"))
+        .distinct()
+        .checkpoint()
+    )
+    held = docs.select(F.struct("*").alias("held"), *_keys(id_col, text_col))
+    out = held.join(extra, KEY, "left_anti").select("held")
+    repeated = extra.filter("again")
+    if not repeated.isEmpty():
+        one = F.min_by("held", F.xxhash64(F.to_json("held"))).alias("held")
+        out = out.unionByName(held.join(repeated, KEY, "left_semi").groupBy(*KEY).agg(one).select("held"))
+    return out.select("held.*")

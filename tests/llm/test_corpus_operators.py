@@ -118,6 +118,19 @@ def test_pipeline_drops_copies_from_four_fifths_on(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [1, 3]
 
 
+def test_one_row_of_each_group_stays(spark):
+    text, other, third = prose(21, 60), prose(22, 60), prose(23, 60)
+    rows = [(1, text), (1, text), (2, text), (2, other), (None, third), (None, third), (None, text), (3, " "), (4, None)]
+    docs = spark.createDataFrame([(i, t, "x", "y", n) for n, (i, t) in enumerate(rows)], DOCS)
+    left = near_duplicates.keep_one_of_each(docs)
+    assert left.columns == docs.columns
+    found = {(r["doc_id"], r["text"]) for r in left.collect()}
+    assert found == {(1, text), (2, other), (None, third), (3, " "), (4, None)} and left.count() == 5
+    groups = near_duplicates.near_duplicates(docs).filter("n_shingles > 0").groupBy("component")
+    out = {r["component"]: (r["n"], r["kept"]) for r in groups.agg(F.count("*").alias("n"), F.count_if("kept").alias("kept")).collect()}
+    assert out == {1: (4, 1), 2: (1, 1), None: (2, 1)}
+
+
 def test_candidates_follow_the_similarity():
     for similarity in (60, 80, 85, 95):
         p, least = similarity / 100, math.ceil(64 * near_duplicates.candidate_share(similarity))
