@@ -73,6 +73,63 @@ LABELLED_BLOCKS = """
 25 0.0 40 0.0 30 0.0 0 -1 0
 70 0.0 50 0.0 40 0.0 1 0 0
 55 0.0 2 1.0 1 1.0 0 0 1
+4 1.0 0 0.0 9 0.0 0 1 1
+3 1.0 9 0.0 2 0.0 0 1 1
+5 1.0 1 0.0 18 0.8 0 1 1
+18 0.8 5 1.0 0 0.0 0 1 1
+12 1.0 14 0.9 10 1.0 0 1 1
+7 1.0 30 0.0 1 1.0 0 1 1
+2 1.0 1 1.0 40 0.0 0 1 1
+1 1.0 12 1.0 0 0.0 0 1 1
+1 0.0 1 0.0 0 0.0 0 1 1
+3 0.0 2 1.0 2 0.0 0 1 1
+2 0.0 1 1.0 1 0.0 0 1 1
+4 0.0 2 1.0 0 0.0 0 1 1
+5 0.0 1 0.0 3 1.0 0 1 1
+1 1.0 1 1.0 1 1.0 0 1 1
+2 1.0 20 0.0 3 0.0 0 1 1
+9 0.9 6 0.0 30 0.0 0 1 1
+2 0.0 2 1.0 50 0.0 0 0 1
+1 0.0 50 0.0 12 0.0 0 0 1
+3 0.0 12 0.0 30 0.0 0 0 1
+4 0.0 0 0.0 25 0.0 0 0 1
+5 0.0 40 0.0 7 0.0 0 0 1
+2 0.0 30 0.0 2 1.0 0 0 1
+3 0.0 3 0.0 60 0.0 0 0 1
+4 0.0 2 1.0 50 0.0 0 0 1
+5 0.0 1 1.0 20 0.0 0 0 1
+6 0.0 3 1.0 12 0.0 0 0 1
+3 0.0 1 1.0 9 0.0 0 0 1
+40 0.6 30 0.0 50 0.0 0 0 1
+25 0.6 2 1.0 20 0.0 0 0 1
+9 0.6 40 0.0 2 1.0 0 0 1
+6 1.0 60 0.0 80 0.0 0 0 1
+4 1.0 2 1.0 70 0.0 0 0 1
+60 0.0 30 0.0 9 1.0 0 0 1
+12 0.0 2 1.0 14 0.9 0 0 1
+6 0.1 20 0.0 12 1.0 0 0 1
+30 0.6 9 0.0 8 1.0 0 0 1
+8 0.6 12 1.0 12 1.0 0 0 1
+6 0.0 2 1.0 2 1.0 0 0 1
+6 0.6 1 1.0 0 0.0 0 0 1
+5 0.9 3 1.0 60 0.6 0 0 1
+12 1.0 9 1.0 48 0.9 0 0 1
+2 0.0 40 0.0 9 1.0 0 0 1
+2 0.0 9 0.0 2 0.0 0 0 1
+1 0.0 3 0.0 5 0.0 0 0 1
+3 0.0 0 0.0 2 0.0 0 0 1
+4 0.0 5 0.0 0 0.0 0 0 1
+1 0.0 1 1.0 1 1.0 0 0 0
+2 0.0 2 1.0 0 0.0 0 0 0
+9 1.0 40 0.0 12 0.0 0 0 0
+14 0.75 30 0.0 44 0.0 0 0 0
+6 0.75 8 1.0 30 0.0 0 0 0
+3 0.75 1 1.0 9 0.0 0 0 0
+1 1.0 2 1.0 2 0.0 0 0 0
+2 1.0 30 0.0 3 0.0 0 0 0
+3 1.0 60 0.0 2 1.0 0 0 0
+3 0.0 2 1.0 0 0.0 0 0 0
+3 0.0 1 1.0 2 1.0 0 0 0
 """
 
 BLOCK_TAGS = set(

@@ -169,6 +169,21 @@ def test_main_text_of_pages(spark):
     assert out == {1: "Head & line\nOne two three\nFour", 2: "", 3: "", 4: ""}
 
 
+def test_linked_blocks_of_an_article_and_short_headings_stay():
+    tree, words = page_text.block_tree(), "word " * 30
+    article = (
+        "<nav><a href=x>Home</a></nav><article><h2><a href=x>A linked heading</a></h2><p>Few words here</p>"
+        "<ol><li><a href=x>First source</a><li><a href=x>Second source</a></ol></article><footer>us</footer>"
+    )
+    assert page_text.main_text(article, tree).split("\n") == ["A linked heading", "Few words here", "First source", "Second source"]
+    plain = (
+        f"<div><a href=x>Home</a></div><div><a href=x>About us</a></div><h1>A short page heading</h1><p>{words}</p>"
+        f"<h2>Results</h2><h3>First part</h3><p>{words}</p><div><a href=x>Next</a></div><div>All rights reserved</div>"
+    )
+    kept = ["A short page heading", words.strip(), "Results", "First part", words.strip()]
+    assert page_text.main_text(plain, tree).split("\n") == kept
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     from sentencepiece import SentencePieceProcessor
 
