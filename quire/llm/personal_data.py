@@ -4,8 +4,9 @@ Formats find e-mail addresses, IP addresses, card numbers that pass the Luhn
 test and international phone numbers.  These finds are the seeds of a
 bootstrap: the words around them become lexical patterns ("call me on _"),
 and patterns and identifiers form a graph that is scored in rounds.  A
-pattern is trusted for a kind when nearly all distinct identifiers seen in it
-are of that kind; a look-alike that no format accepted (a card number with a
+pattern is trusted for a kind when nearly all distinct items seen in it that
+speak for or against the kind are of that kind; look-alikes that could be of
+the kind, but aren't judged yet, say nothing.  A look-alike that no format accepted (a card number with a
 typing error, a phone number without its country code) is taken over when a
 trusted pattern surrounds it, and then supports further patterns.
 
@@ -37,6 +38,8 @@ LOOKALIKE = r"(?<![A-Za-z0-9@])[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![A-Za-z0-9
 MIN_SEEDS = 5.0
 MIN_CONFIDENCE = 0.9
 ROUNDS = 3
+#: Share of arbitrary digit groups that a format accepts by accident: a tenth passes the Luhn test.
+BY_CHANCE = {"card": 0.1}
 CONTEXT_CHARS = 48
 
 SPAN = "struct<start:int,ord:int,end:int,value:string>"
@@ -134,16 +137,26 @@ def _discover(spans: DataFrame) -> DataFrame:
     size = graph.groupBy("pattern").agg(F.count_distinct("item").alias("n"))
     unknown = graph.filter("ord IS NULL").select("pattern", "item", "value")
     taken = None
+    chance = F.get(F.array(*[F.lit(BY_CHANCE.get(k, 0.0)) for k in KINDS]), F.col("ord"))
     for _ in range(ROUNDS):
         support = known if taken is None else known.unionByName(
             unknown.join(taken, "item").select("pattern", "item", "ord")
         )
+        unjudged = (unknown if taken is None else unknown.join(taken, "item", "left_anti")).groupBy("pattern").agg(
+            F.array(*[F.count_if(_fits(F.lit(i), F.col("value"))) for i in range(len(KINDS))]).alias("unjudged")
+        )
         trusted = (
             support.groupBy("pattern", "ord")
             .agg(F.count("*").alias("hits"))
             .join(size, "pattern")
-            .filter((F.col("hits") >= MIN_SEEDS) & (F.col("hits") >= MIN_CONFIDENCE * F.col("n")))
-            .select("pattern", "ord", (F.col("hits") / F.col("n")).alias("confidence"))
+            .join(unjudged, "pattern", "left")
+            .withColumn("open", F.coalesce(F.get("unjudged", F.col("ord")), F.lit(0)))
+            .withColumn("confidence", F.col("hits") / (F.col("n") - F.col("open")))
+            .withColumn("fitting", F.col("hits") + F.col("open"))
+            .filter((F.col("hits") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
+            # three standard deviations more than arbitrary digits would give
+            .filter(F.col("hits") > chance * F.col("fitting") + 3 * F.sqrt(chance * (1 - chance) * F.col("fitting")))
+            .select("pattern", "ord", "confidence")
         )
         taken = (
             unknown.join(trusted, "pattern")

@@ -69,6 +69,20 @@ def test_personal_data_formats_and_learned_ones(spark):
     assert clean[16] is None and clean[18] == "9" * 50_000
 
 
+def test_patterns_find_several_unseen_identifiers(spark):
+    # all identifiers here are invented
+    texts = [f"please call me on +1 555 010 {i:04} tonight" for i in range(6)]
+    texts += [f"please call me on 555 010 {i:04} tonight" for i in range(10, 19)]
+    numbers = [f"{4000123400000000 + 7919 * i}" for i in range(80)]
+    texts += [f"the parcel number {n} arrived" for n in numbers]
+    texts += [f"room code +1 555 020 {i:04} or" for i in range(6)] + [f"room code {i}@home or" for i in range(3)] + ["room code 555 0209 or"]
+    found = {r["id"]: r for r in personal_data.find_personal_data(frame(spark, texts)).collect()}
+    learned = {i: [(personal_data.KINDS[s["ord"]], s["value"]) for s in r["learned"]] for i, r in found.items() if r["learned"]}
+    assert learned == {i - 3: [("phone", f"555 010 {i:04}")] for i in range(10, 19)}
+    # a few parcel numbers pass as cards by accident; the others aren't taken for cards
+    assert sum(bool(found[i]["base"]) for i in range(16, 96)) >= 5
+
+
 def test_repeated_substrings_equal_brute_force(spark):
     shared, copy = prose(1, 90), prose(2, 120)
     texts = [prose(3, 50) + shared + prose(4, 40), "é" + shared + prose(5, 9), copy, copy, "ab" * 500, None, "", prose(6, 300), shared[:399]]
