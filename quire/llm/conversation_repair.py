@@ -5,13 +5,13 @@ pairs of a user's and an assistant's message.  Messages can be kept, given the
 other speaker's role, deleted or inserted; the cheapest way is a shortest path
 through four states (nothing yet, after a system, user or assistant message).
 
-Conversations of any length are solved in pieces at once.  Costs to go are
-computed backwards from a guessed cost vector at the end of every piece.
-Pieces whose neighbour then turns out to start with another vector are run
-again, until all vectors agree up to a constant; as one kept message fixes the
-state, that rarely takes more than one pass.  With the costs in place, every
-piece traces its edits forwards, always taking the alphabetically first letter
-of a cheapest way.
+Long conversations are solved in pieces, all at once.  Costs to go are
+computed backwards from a guessed cost vector at the end of every piece.  A
+second pass goes over the pieces from the last to the first and runs each one
+again from the true vector, but only until it differs from the guessed run by
+a constant, which usually takes a few messages.  With the costs in place, every piece traces its edits forwards from each state, always
+taking the alphabetically first letter of a cheapest way; chaining the states
+tells where each piece really starts.
 """
 
 from __future__ import annotations
@@ -92,6 +92,16 @@ def _costs_before(codes: str, after: tuple[int, ...]) -> tuple[int, ...]:
     return after
 
 
+def _corrected(codes: str, after: tuple[int, ...], before: tuple[int, ...]) -> tuple[int, ...]:
+    """Costs before a piece, rerun until they differ from the run that led to ``before`` by a constant only."""
+    guess = _DONE
+    for code in reversed(codes):
+        if guess == after:
+            return before
+        guess, after = _step(code, guess)[0], _step(code, after)[0]
+    return after
+
+
 def _trace(codes: str, after: tuple[int, ...], states: list[int]) -> tuple[list[int], list[str]]:
     """State after the rows and edits of each row, for every given starting state."""
     moves = []
@@ -151,17 +161,29 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([piece | {"codes": "".join(piece["codes"])}])
 
 
-def _rerun(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _guess(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        yield b.assign(before=[list(_costs_before(codes, _DONE)) for codes in b["codes"]])
+
+
+def _fix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Costs after each piece, from the last piece of a conversation to its first."""
+    conv, costs = object(), _DONE
     for b in batches:
-        before = [list(_costs_before(c, tuple(a))) for c, a in zip(b["codes"], b["after"])]
-        yield b[["piece", "next", "codes", "after"]].assign(before=before)
+        after, last = [], []
+        for c, codes, before in zip(b["conv"], b["codes"], b["before"]):
+            last.append(c != conv)
+            costs = _DONE if last[-1] else costs
+            after.append(list(costs))
+            costs = _corrected(codes, costs, tuple(int(x) for x in before))
+            conv = c
+        yield b[["conv", "piece", "codes"]].assign(after=after, last=last)
 
 
 def _ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        yield b[["conv", "piece"]].assign(
-            after=b["after"], last=b["next"] < 0, ends=[_trace(c, tuple(a), [0, 1, 2, 3])[0] for c, a in zip(b["codes"], b["after"])]
-        )
+        ends = [_trace(codes, tuple(after), [0, 1, 2, 3])[0] for codes, after in zip(b["codes"], b["after"])]
+        yield b[["conv", "piece", "after", "last"]].assign(ends=ends)
 
 
 def _starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -259,27 +281,19 @@ def repair_conversations(
 
 def _long_conversations(pieces: DataFrame) -> DataFrame:
     """Of conversations in several pieces: each piece's costs ``after`` it, its ``start`` state, and if it is the ``last``."""
-    several = pieces.groupBy("conv").agg(F.array_sort(F.collect_list("piece")).alias("all")).filter("size(all) > 1")
-    order = several.select("conv", F.posexplode("all").alias("i", "piece"), "all")
-    order = order.select("conv", "piece", F.coalesce(F.get("all", F.col("i") + 1), F.lit(-1)).alias("next"))
-    own = order.join(pieces.select("piece", "codes"), "piece")
-    state = "piece long, next long, codes string, after array<int>, before array<int>"
-    guess = own.withColumn("after", F.array(*[F.lit(c) for c in _DONE]))
-    table = guess.select("piece", "next", "codes", "after").mapInPandas(_rerun, state).checkpoint()
-    while True:
-        behind = table.select(F.col("piece").alias("next"), F.col("before").alias("found"))
-        checked = table.join(behind, "next", "left").withColumn("stale", F.coalesce(F.col("found") != F.col("after"), F.lit(False)))
-        stale = checked.filter("stale").select("piece", "next", "codes", F.col("found").alias("after"))
-        if stale.isEmpty():
-            break
-        table = checked.filter("not stale").select(*table.columns).unionByName(stale.mapInPandas(_rerun, state)).checkpoint()
-    ends = (
-        table.join(order.select("conv", "piece"), "piece")
-        .mapInPandas(_ends, "conv string, piece long, after array<int>, last boolean, ends array<int>")
-        .repartition("conv")
-        .sortWithinPartitions("conv", "piece")
+    several = pieces.groupBy("conv").agg(F.count("*").alias("n")).filter("n > 1").select(F.col("conv").alias("long"))
+    own = pieces.select("conv", "piece", "codes").join(several, F.col("conv").eqNullSafe(F.col("long"))).drop("long")
+    guessed = own.mapInPandas(_guess, "conv string, piece long, codes string, before array<int>")
+    fixed = (
+        guessed.repartition("conv")
+        .sortWithinPartitions("conv", F.desc("piece"))
+        .mapInPandas(_fix, "conv string, piece long, codes string, after array<int>, last boolean")
+    )
+    ends = fixed.repartition("piece").mapInPandas(
+        _ends, "conv string, piece long, after array<int>, last boolean, ends array<int>"
     )
-    return ends.mapInPandas(_starts, "piece long, after array<int>, last boolean, start int")
+    ordered = ends.repartition("conv").sortWithinPartitions("conv", "piece")
+    return ordered.mapInPandas(_starts, "piece long, after array<int>, last boolean, start int")
 
 
 def repaired_messages(repaired: DataFrame) -> DataFrame:
