@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import models, vectors
 from quire.plans.corpus import Corpus, with_default_pair
-from quire.plans.term_jobs import feature_rows, label_of, later, vocabulary
+from quire.plans.term_jobs import label_of, later, vocabulary
 from quire.plans.text_jobs import party_sentence_units
 from quire.session import ensure_checkpoint_dir, new_work_path
 from quire.sources.tables import Tables
@@ -22,33 +24,27 @@ def levels_of(party_a: str, party_b: str) -> list[str]:
 
 # -- term model ------------------------------------------------------------------
 
-def dense_counts(width: int) -> F.Column:
-    """Dense ``array<double>`` of length ``width`` from sparse ``indices``/``counts``."""
-
-    def dense(i):
-        pos = F.array_position("indices", i)
-        return F.when(pos > 0, F.element_at("counts", pos.cast("int"))).otherwise(F.lit(0)).cast("double")
-
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), dense) if width else F.array().cast("array<double>")
+def predictor_counts(toks: DataFrame, names: list[str], party_a: str, party_b: str) -> DataFrame:
+    """Every sentence with a token and its sparse vector ``x`` of predictor counts, in the order of ``names``."""
+    words = toks.groupBy("doc_id", "unit_no", "party").agg(F.collect_list("word").alias("words"))
+    if names:
+        counter = CountVectorizerModel.from_vocabulary(names, inputCol="words", outputCol="x")
+        counted = counter.transform(words)
+    else:
+        counted = words.withColumn("x", array_to_vector(F.array().cast("array<double>")))
+    return counted.select("doc_id", "unit_no", "party", label_of(party_a, party_b).alias("label"), "x")
 
 
 def term_design(c: Corpus, party_a: str, party_b: str) -> tuple[DataFrame, list[str], bool]:
-    """Sentence rows with dense predictor counts ``x``, the predictor names, and
+    """Sentence rows with sparse predictor counts ``x``, the predictor names, and
     whether some predictor is used by one party only (separation)."""
     ensure_checkpoint_dir(c.spark)
     toks = c.sentence_tokens(parties=[party_a, party_b])
     vocab = vocabulary(c, party_a, party_b, toks=toks).checkpoint()
     names = [r["word"] for r in vocab.orderBy("feature_index").collect()]
-    rows = feature_rows(c, party_a, party_b, vocab, toks)
-    width = len(names)
-    design = rows.withColumn("x", dense_counts(width)).checkpoint()
-    used = design.select("party", F.explode("indices").alias("i")).groupBy("i").agg(
-        F.count_distinct("party").alias("parties")
-    )
-    separated = width > 0 and (
-        used.filter(F.col("parties") < 2).limit(1).count() > 0 or used.count() < width
-    )
-    return design, names, separated
+    design = predictor_counts(toks, names, party_a, party_b).checkpoint()
+    parties = toks.join(vocab, "word").groupBy("word").agg(F.count_distinct("party").alias("parties"))
+    return design, names, not parties.filter("parties < 2").isEmpty()
 
 
 def fit_term_model(c: Corpus, party_a: str, party_b: str, model_dir: str | None = None):
@@ -145,8 +141,7 @@ def attach_word_vectors(spark: SparkSession, tables_dir: str, party_a: str | Non
 
 def sentence_means(c: Corpus, party_a: str, party_b: str) -> DataFrame:
     toks = c.sentence_tokens(parties=[party_a, party_b])
-    attached = vectors.attach_vectors(toks, trusted_vectors(c))
-    means = vectors.mean_vectors(attached, ["doc_id", "unit_no", "party"])
+    means = vectors.unit_means(toks, trusted_vectors(c), ["doc_id", "unit_no", "party"], "unit_no", DIM)
     return means.select(
         "doc_id", "unit_no", "party", label_of(party_a, party_b).alias("label"), "n_matched", "vector"
     )
@@ -331,12 +326,7 @@ def held_out_predictions(c: Corpus, party_a: str, party_b: str, folds: int = HOL
     toks = c.sentence_tokens(parties=[party_a, party_b])
     vocab = vocabulary(c, party_a, party_b, toks=toks.filter(~flag)).checkpoint()
     names = [r["word"] for r in vocab.orderBy("feature_index").collect()]
-    terms_design = (
-        feature_rows(c, party_a, party_b, vocab, toks)
-        .withColumn("x", dense_counts(len(names)))
-        .withColumn("held_out", flag)
-        .checkpoint()
-    )
+    terms_design = predictor_counts(toks, names, party_a, party_b).withColumn("held_out", flag).checkpoint()
     term_fit = models.fit_logit(terms_design.filter(~F.col("held_out")), names, levels)
     means = sentence_means(c, party_a, party_b).withColumnRenamed("vector", "x").withColumn("held_out", flag).checkpoint()
     embedding_fit = models.fit_logit(means.filter(~F.col("held_out")), [f"v{i}" for i in range(1, DIM + 1)], levels)
