@@ -32,8 +32,8 @@ BLOCK_WORDS = 1 << 14
 SHARD_BLOCKS = 1 << 10
 SEED = 11
 
-#: Documents of one stretch of a source's random order.
-_STRETCH = 1 << 16
+#: Words of one stretch of the random order; no task holds more of a source than a few of these.
+_STRETCH = 1 << 18
 _PRIME = (1 << 31) - 1
 
 
@@ -231,7 +231,7 @@ def mix_documents(
 
     numbered = held.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     # the random order is cut into stretches, so that no task holds a whole source
-    stretches = max(1, math.ceil((total["words"] or 0) / (_STRETCH * 256)))
+    stretches = max(1, math.ceil((total["words"] or 0) / _STRETCH))
     placed = running_sum(numbered, ["number"], "key", ["key"], F.col("size"), "end", block_size=((1 << 63) - 1) // stretches)
     start = F.col("end") - F.col("size") + F.col("repeat") * F.col("source_size")
     passes = F.ceil(F.col("quota") / F.greatest("source_size", F.lit(1)))
