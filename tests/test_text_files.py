@@ -1,6 +1,7 @@
 """Sentence classification from delivered text and vector files."""
 
 from quire.plans import model_jobs
+from quire.sources import text_files
 from tests import brute
 from tests.conftest import data_dir
 
@@ -35,3 +36,21 @@ def test_classify_text_files(spark, tmp_path):
     bad = spark.read.parquet(f"{out}/vector_quarantine").collect()
     assert len(bad) == sum(n != 200 for _, n, _ in rows) and "broken 1 2" in {r["line"] for r in bad}
     assert spark.read.parquet(f"{out}/fit").first()["converged"] is not None
+
+
+def test_lines_run_on_over_part_files(spark, tmp_path):
+    folder = tmp_path / "doc_id=7"
+    folder.mkdir()
+    parts = {"part-00000-a.txt": "one\ttail\n\ntwo\n", "part-00002-a.txt": "\n", "part-00010-a.txt": "three\r\n\tx\n", "part-100000-a.txt": "last"}
+    for name, text in parts.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    (tmp_path / "doc_id=8").mkdir()
+    (tmp_path / "doc_id=8" / "part-00001-a.txt").write_text("".join(f"{i}\n" for i in range(500)), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        rows = text_files.read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = sorted((r["doc_id"], r["line_no"], r["text"]) for r in rows)
+    assert found[:5] == [(7, 1, "one"), (7, 2, "two"), (7, 3, "three"), (7, 4, ""), (7, 5, "last")]
+    assert found[5:] == [(8, i + 1, str(i)) for i in range(500)]
