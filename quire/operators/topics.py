@@ -5,8 +5,8 @@ match a compounded token) or globs with '*' and '?'.  Matching is against
 the whole token, case-insensitively.
 
 Lookups never join tokens to every pattern.  Patterns are first resolved
-against the distinct vocabulary to one row per matching word holding the
-ids of its topics; tokens then meet that small table in a single equi-join,
+against the distinct vocabulary (those with wildcards only where a word holds
+their literal letters) to one row per matching word holding the ids of its topics; tokens then meet that small table in a single equi-join,
 and one aggregation per unit counts the total and every topic's hits at
 once.  A word listed under two topics therefore never duplicates tokens.
 """
@@ -24,7 +24,8 @@ from quire.functions.text import glob_to_regex, trim_white_space, words
 SINGLE_WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 MAX_TOPICS = 2_000
-MAX_GLOBS = 5_000
+#: Letters of a wildcard pattern that are looked up in the index of word parts.
+PART = 4
 
 
 def build_dictionary(topic_terms: DataFrame) -> DataFrame:
@@ -41,30 +42,23 @@ def build_dictionary(topic_terms: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Topics:
-    """The bounded list of ``(dictionary, topic)`` pairs and the glob patterns."""
+    """The bounded list of ``(dictionary, topic)`` pairs."""
 
     names: list[tuple[str, str]]
-    globs: list[tuple[str, str, str]]
 
     def index(self, dictionary: str, topic: str) -> int:
         return self.names.index((dictionary, topic))
 
 
 def load_topics(dictionary: DataFrame) -> Topics:
-    """Read topic names and glob patterns to the driver; both are bounded."""
+    """Read the topic names to the driver; they are bounded."""
     names = [
         (r["dictionary"], r["topic"])
         for r in dictionary.select("dictionary", "topic").distinct().limit(MAX_TOPICS + 1).collect()
     ]
     if len(names) > MAX_TOPICS:
         raise ValueError(f"more than {MAX_TOPICS} topics")
-    globs = [
-        (r["dictionary"], r["topic"], r["pattern"])
-        for r in dictionary.filter("is_glob").select("dictionary", "topic", "pattern").limit(MAX_GLOBS + 1).collect()
-    ]
-    if len(globs) > MAX_GLOBS:
-        raise ValueError(f"more than {MAX_GLOBS} glob patterns")
-    return Topics(sorted(names), sorted(globs))
+    return Topics(sorted(names))
 
 
 def _topic_index(topics: Topics, dictionary: Column, topic: Column) -> Column:
@@ -75,36 +69,53 @@ def _topic_index(topics: Topics, dictionary: Column, topic: Column) -> Column:
     return expr if expr is not None else F.lit(None).cast("int")
 
 
-def pattern_matches(vocabulary: DataFrame, dictionary: DataFrame, topics: Topics) -> DataFrame:
+def _parts(text: Column) -> Column:
+    """Distinct runs of 0 to PART characters of a text."""
+
+    def runs(letters: Column) -> Column:
+        def of_length(n: int) -> Column:
+            return F.transform(letters, lambda c, i: F.concat(c, *[F.get(letters, i + k) for k in range(1, n)]))
+
+        found = F.concat(F.array(F.lit("")), *[of_length(n) for n in range(1, PART + 1)])
+        return F.array_distinct(F.array_compact(found))
+
+    # a one-element array lets the letters be split once
+    return F.element_at(F.transform(F.array(F.split(text, "")), runs), 1)
+
+
+def glob_matches(words_: DataFrame, globs: DataFrame) -> DataFrame:
+    """Rows of ``words_`` (with ``_key``) joined to the rows of ``globs`` whose ``pattern`` matches the key.
+
+    Both ends of a word are marked.  The first letters of a pattern's longest
+    stretch without a wildcard are looked up among the parts of all words, and
+    only the pairs found are compared in full.  Any number of patterns will do.
+    """
+    ends = lambda text: F.concat(F.lit("^"), text, F.lit("$"))
+    stretches = F.split(ends(F.col("pattern")), "[*?]+")
+    longest = F.array_max(F.transform(stretches, lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))["s"]
+    like = F.translate(F.regexp_replace("pattern", r"([%_\\])", r"\\$1"), "*?", "%_")
+    indexed = globs.select("*", F.substring(longest, 1, PART).alias("_part"), like.alias("_like"))
+    parts = words_.select("*", F.explode(_parts(ends(F.col("_key")))).alias("_part"))
+    return parts.join(indexed, "_part").filter(F.like("_key", F.col("_like"))).drop("_part", "_like")
+
+
+def pattern_matches(vocabulary: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``word, dictionary, topic, pattern`` for every vocabulary word matching a pattern.
 
-    Exact patterns are an equi-join on the lower-cased word; glob patterns
-    are literal regular expressions evaluated once per distinct word.
+    Exact patterns are an equi-join on the lower-cased word; wildcard patterns
+    are found by their literal parts, see :func:`glob_matches`.
     """
     vocab = vocabulary.select("word").distinct().withColumn("_key", F.lower("word"))
-    exact = dictionary.filter(~F.col("is_glob")).select("dictionary", "topic", F.col("pattern").alias("_key"))
-    exact_hits = vocab.join(exact, "_key").select("word", "dictionary", "topic", F.col("_key").alias("pattern"))
-    if not topics.globs:
-        return exact_hits
-    candidates = F.array(
-        *[
-            F.when(
-                F.col("_key").rlike(glob_to_regex(p)),
-                F.struct(F.lit(d).alias("dictionary"), F.lit(t).alias("topic"), F.lit(p).alias("pattern")),
-            )
-            for d, t, p in topics.globs
-        ]
-    )
-    glob_hits = (
-        vocab.select("word", F.explode(F.filter(candidates, lambda c: c.isNotNull())).alias("m"))
-        .select("word", "m.dictionary", "m.topic", "m.pattern")
-    )
-    return exact_hits.unionByName(glob_hits)
+    columns = ["word", "dictionary", "topic", "pattern"]
+    exact = dictionary.filter(~F.col("is_glob")).select("dictionary", "topic", "pattern")
+    exact_hits = vocab.join(exact, F.col("_key") == F.col("pattern")).select(*columns)
+    globs = dictionary.filter("is_glob").select("dictionary", "topic", "pattern")
+    return exact_hits.unionByName(glob_matches(vocab, globs).select(*columns))
 
 
 def word_topic_ids(vocabulary: DataFrame, dictionary: DataFrame, topics: Topics) -> DataFrame:
     """``word, topic_ids``: one row per matching word with the ids of its topics."""
-    hits = pattern_matches(vocabulary, dictionary, topics)
+    hits = pattern_matches(vocabulary, dictionary)
     return hits.select("word", _topic_index(topics, F.col("dictionary"), F.col("topic")).alias("tid")).groupBy(
         "word"
     ).agg(F.array_distinct(F.collect_list("tid")).alias("topic_ids"))

@@ -142,7 +142,7 @@ def dictionary_entry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Corpus(spark, tables_dir)
     toks = c.page_tokens()
     vocab_counts = toks.groupBy("word").agg(F.count("*").alias("n"))
-    matches = topics.pattern_matches(vocab_counts, c.dictionary, c.topics).join(vocab_counts, "word")
+    matches = topics.pattern_matches(vocab_counts, c.dictionary).join(vocab_counts, "word")
     per_entry = matches.groupBy("dictionary", "topic", "pattern").agg(
         F.sum("n").alias("matched_tokens"), F.count_distinct("word").alias("matched_words")
     )
@@ -166,8 +166,7 @@ def glob_pattern_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Corpus(spark, tables_dir)
     vocab_counts = c.page_tokens().groupBy("word").agg(F.count("*").alias("n"))
     globs = c.dictionary.filter("is_glob")
-    only_globs = topics.Topics(c.topics.names, c.topics.globs)
-    matches = topics.pattern_matches(vocab_counts, globs, only_globs)
+    matches = topics.pattern_matches(vocab_counts, globs)
     return matches.join(vocab_counts, "word").select("dictionary", "topic", "pattern", "word", "n")
 
 
@@ -186,7 +185,7 @@ def phrase_topic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     single = c.stop_lexicon.filter(~F.col("word").contains(" "))
     toks = materialize(remove_stop_words(found, single), "words_and_phrases")
     is_phrase = F.col("word").contains(" ")
-    matches = topics.pattern_matches(toks.filter(~is_phrase), c.dictionary, c.topics)
+    matches = topics.pattern_matches(toks.filter(~is_phrase), c.dictionary)
     matches = matches.select("dictionary", "topic", "word").unionByName(listed.select("dictionary", "topic", "word")).distinct()
     keys = ["doc_id", "unit_no", "dictionary", "topic"]
     hits = toks.join(matches, "word").groupBy(*keys).agg(F.count("*").alias("hits"), F.count_if(is_phrase).alias("phrase_hits"))
@@ -210,7 +209,7 @@ def keyword_in_context(spark: SparkSession, tables_dir: str, width: int = 5) ->
     """
     c = Corpus(spark, tables_dir)
     toks = c.page_tokens().filter(F.col("party").isNotNull())
-    matches = topics.pattern_matches(toks, c.dictionary, c.topics)
+    matches = topics.pattern_matches(toks, c.dictionary)
     hits = toks.join(matches, "word").select(
         "doc_id", "unit_no", "token_no", "party", "dictionary", "topic", "pattern", F.col("word").alias("keyword")
     )
