@@ -6,7 +6,8 @@ bootstrap: the words around them become lexical patterns ("call me on _"),
 and patterns and identifiers form a graph that is scored in rounds.  A
 pattern is trusted for a kind when nearly all distinct items seen in it that
 speak for or against the kind are of that kind; look-alikes that could be of
-the kind, but aren't judged yet, say nothing.  A look-alike that no format accepted (a card number with a
+the kind, but aren't judged yet, say nothing, unless they are far more than
+the known ones: then the pattern surrounds ordinary numbers.  A look-alike that no format accepted (a card number with a
 typing error, a phone number without its country code) is taken over when a
 trusted pattern surrounds it, and then supports further patterns.
 
@@ -16,6 +17,8 @@ look-behind so that very long runs of digits or letters take linear time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,8 @@ LOOKALIKE = r"(?<![A-Za-z0-9@])[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![A-Za-z0-9
 MIN_SEEDS = 5.0
 MIN_CONFIDENCE = 0.9
 ROUNDS = 3
+#: Least share of known identifiers among all items in a pattern that could be of the kind.
+MIN_KNOWN = 0.2
 #: Share of arbitrary digit groups that a format accepts by accident: a tenth passes the Luhn test.
 BY_CHANCE = {"card": 0.1}
 CONTEXT_CHARS = 48
@@ -45,25 +50,42 @@ CONTEXT_CHARS = 48
 SPAN = "struct<start:int,ord:int,end:int,value:string>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _found(text: Column, pattern: str, order: int) -> Column:
-    """All matches as (start, kind order, end, value), counted in code points from 0."""
+    """All matches as (start, kind order, end, value), counted in code points from 0.
+
+    Positions add up from match to match.  Spark copies what such a sum carries
+    along at every step, so matches are taken in stretches of the square root
+    of their number.
+    """
+    none = F.array().cast(f"array<{SPAN}>")
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
 
-    def step(acc: Column, i: Column) -> Column:
-        value = F.element_at(acc["m"], i)
-        start = acc["at"] + F.element_at(acc["b"], i)
-        end = start + F.length(value)
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("ord"), end.alias("end"), value.alias("value")
-        )
-        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"), acc["m"].alias("m"), acc["b"].alias("b"))
+    def place(v: Column) -> Column:
+        n = F.size(v["m"])
+        width = F.ceil(F.sqrt(n)).cast("int")
 
-    zero = F.struct(
-        F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"), matches.alias("m"), between.alias("b")
-    )
-    spans = F.aggregate(F.sequence(F.lit(1), F.size(matches)), zero, step, lambda acc: acc["out"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+        def one(acc: Column, i: Column) -> Column:
+            value = F.element_at(v["m"], i)
+            start = acc["at"] + F.element_at(v["b"], i)
+            end = start + F.length(value)
+            span = F.struct(start.alias("start"), F.lit(order).alias("ord"), end.alias("end"), value.alias("value"))
+            return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
+
+        def stretch(acc: Column, first: Column) -> Column:
+            inside = F.sequence(first, F.least(first + width - 1, n))
+            done = F.aggregate(inside, F.struct(acc["at"].alias("at"), none.alias("out")), one)
+            return _let(done, lambda d: F.struct(d["at"].alias("at"), F.concat(acc["out"], F.array(d["out"])).alias("out")))
+
+        zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("out"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), n, width), zero, stretch, lambda acc: acc["out"]))
+
+    return F.when(text.rlike(pattern), _let(F.struct(matches.alias("m"), between.alias("b")), place)).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -102,16 +124,22 @@ def _context(text: Column, span: Column) -> Column:
     """Lexical patterns around a span: two words before it, and one word on either side."""
     plain = lambda s: F.filter(F.split(F.regexp_replace(F.lower(s), r"[^\p{L}]+", " "), " "), lambda w: w != "")
     begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    left = plain(F.substring(text, begin + 1, span["start"] - begin))
-    right = plain(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS)))
-    before, after = F.try_element_at(left, F.lit(-1)), F.try_element_at(right, F.lit(1))
-    return F.filter(
-        F.array(
-            F.concat(F.try_element_at(left, F.lit(-2)), F.lit(" "), before, F.lit(" _")),
-            F.concat(before, F.lit(" _ "), after),
-        ),
-        lambda p: p.isNotNull(),
-    )
+    # one look into the text for both sides: finding a position takes longer, the further on it is
+    around = F.substring(text, begin + 1, span["end"] - begin + CONTEXT_CHARS)
+
+    def patterns(near: Column) -> Column:
+        left = plain(F.substring(near, F.lit(1), span["start"] - begin))
+        right = plain(F.substring(near, span["end"] - begin + 1, F.lit(CONTEXT_CHARS)))
+        before, after = F.try_element_at(left, F.lit(-1)), F.try_element_at(right, F.lit(1))
+        return F.filter(
+            F.array(
+                F.concat(F.try_element_at(left, F.lit(-2)), F.lit(" "), before, F.lit(" _")),
+                F.concat(before, F.lit(" _ "), after),
+            ),
+            lambda p: p.isNotNull(),
+        )
+
+    return _let(around, patterns)
 
 
 def _fits(order: Column, value: Column) -> Column:
@@ -154,6 +182,7 @@ def _discover(spans: DataFrame) -> DataFrame:
             .withColumn("confidence", F.col("hits") / (F.col("n") - F.col("open")))
             .withColumn("fitting", F.col("hits") + F.col("open"))
             .filter((F.col("hits") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
+            .filter(F.col("hits") >= MIN_KNOWN * F.col("fitting"))
             # three standard deviations more than arbitrary digits would give
             .filter(F.col("hits") > chance * F.col("fitting") + 3 * F.sqrt(chance * (1 - chance) * F.col("fitting")))
             .select("pattern", "ord", "confidence")
@@ -179,9 +208,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     first = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("version"), text.alias("t"), base_spans(text).alias("base"))
-    free = F.filter(
-        _found(F.col("t"), LOOKALIKE, -1),
-        lambda c: ~F.exists("base", lambda b: (c["start"] < b["end"]) & (b["start"] < c["end"])),
+    overlaps = lambda c: F.exists("base", lambda b: (c["start"] < b["end"]) & (b["start"] < c["end"]))
+    # most look-alikes start like a span that a format found, which is quicker to see
+    free = _let(
+        F.transform("base", lambda b: b["start"]),
+        lambda starts: F.filter(_found(F.col("t"), LOOKALIKE, -1), lambda c: ~(F.array_contains(starts, c["start"]) | overlaps(c))),
     )
     with_context = lambda spans: F.transform(
         spans, lambda s: F.struct(s.alias("span"), F.xxhash64(s["value"]).alias("item"), _context(F.col("t"), s).alias("patterns"))

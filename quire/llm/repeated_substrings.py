@@ -160,8 +160,17 @@ def remove_repeated_substrings(
 
 
 def repeated_substring_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What was removed from every document, with a digest of the rest."""
+    """What was removed from every document, the text that is left, and a digest of its bytes.
+
+    Strings are cut by bytes; where that splits a character, ``text`` has the
+    replacement character instead.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return remove_repeated_substrings(docs).select(
-        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        F.col("id").alias("doc_id"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
