@@ -146,6 +146,8 @@ ASIDE_NAMES = set(
     "menu modal nav navbar navigation newsletter notice popup promo related replies share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Classes that mark the article itself, whatever else its names say.
+MAIN_NAMES = {"article", "content", "entry", "hentry", "main", "post", "story"}
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -156,7 +158,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool, bool]] = []
         self.open: list[tuple[str, bool, bool]] = []
-        self.unseen: list[str] = []
+        self.unseen: list[tuple[str, int]] = []  # with the number of open elements around it
         self.text: list[str] = []
         self.links = self.linked = 0
 
@@ -169,14 +171,14 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNSEEN_TAGS:
-            self.unseen.append(tag)
+            self.unseen.append((tag, len(self.open)))
         if tag == "br":
             self.text.append(" ")
         if tag in BLOCK_TAGS:
             self.end_block()
             if self.open and self.open[-1][0] == "p":
                 self.open.pop()
-        if tag == "a":
+        if tag == "a" and any(k == "href" for k, _ in attrs):
             self.links = 1
         if tag in BLOCK_TAGS and tag not in VOID_TAGS:
             _, beside, article = self.open[-1] if self.open else ("", False, False)
@@ -185,13 +187,18 @@ class _Blocks(HTMLParser):
                 beside
                 or tag in ASIDE_TAGS
                 or (tag in FRAME_TAGS and not article)
-                or (tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(_NAME.findall(names)))
+                or (
+                    tag not in ("html", "body", "article", "main")
+                    and MAIN_NAMES.isdisjoint(names.split())
+                    and not ASIDE_NAMES.isdisjoint(_NAME.findall(names))
+                )
             )
             self.open.append((tag, beside, article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.unseen:
-            del self.unseen[self.unseen.index(tag) :]
+        hidden = [t for t, _ in self.unseen]
+        if tag in hidden:
+            del self.unseen[hidden.index(tag) :]
         if tag == "a":
             self.links = 0
         if tag in BLOCK_TAGS:
@@ -199,6 +206,8 @@ class _Blocks(HTMLParser):
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] == tag:
                     del self.open[i:]
+                    # a control without an end tag ends with the element around it
+                    self.unseen = [(t, depth) for t, depth in self.unseen if depth <= i]
                     break
 
     def handle_data(self, data: str) -> None:
