@@ -1,184 +1,32 @@
-"""Running counts over streamed lines that retract superseded line versions.
+"""Running counts per party over streamed lines, corrected when a line is sent again.
 
-Each arriving row is processed on its own (cleaned, rewritten, tokenised,
-stop words removed, topics matched) with bounded, driver-built expressions,
-giving a list of ``(key, n)`` contributions.  ``applyInPandasWithState``,
-keyed by ``doc_id`` and a fixed block of ``line_no`` values, keeps the
-current version of each line of the block and its contributions in
-checkpointed state; when a newer version of a line arrives it
-emits the old contributions negated and the new ones, so the sum of all
-emitted deltas is always the count over current versions.  Each micro-batch
-appends its deltas under its batch id, and the result is their sum.
+The current lines of a manifesto form one text, so that words are repaired
+and phrases joined over line ends too.  A micro-batch therefore counts the
+manifestos it touches again, and a party's counts are the sum of the newest
+counts of its manifestos (see :mod:`quire.streaming.page_scores`).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quire.functions.text import clean, glob_to_regex, trim_white_space, words
-from quire.operators import register as reg_ops
-from quire.operators import rewrite, tokens, topics
+from quire.operators import terms
+from quire.plans.corpus import Corpus
+from quire.plans.topic_jobs import page_scores
 from quire.session import new_work_path
-from quire.sources.tables import Tables, table_path
-from quire.streaming.lines import stream_source, usable_stream
-
-MAX_STOP_WORDS = 100_000
-TOKENS_KEY = "\u0000tokens"
-
-DELTA_SCHEMA = "party string, k string, n long"
-STATE_SCHEMA = "lines string"
-
-# Lines per state key.  A key holds at most this many lines, so state stays
-# small even for a document that holds a large share of all lines, while the
-# number of Python calls per micro-batch drops by about this factor.
-LINE_BLOCK = 64
-
-
-def _literal_array(values: list[str]) -> Column:
-    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
-
-
-def stop_filter(lexicon: DataFrame) -> callable:
-    """A function from a token-array column to the array without its party's stop words."""
-    rows = lexicon.select("party", "word").distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
-    shared = sorted({r["word"] for r in rows if r["party"] is None})
-    own: dict[str, list[str]] = {}
-    for r in rows:
-        if r["party"] is not None:
-            own.setdefault(r["party"], []).append(r["word"])
-    shared_arr = _literal_array(shared)
-    case = None
-    for p, ws in sorted(own.items()):
-        cond = F.col("party") == F.lit(p)
-        arr = _literal_array(sorted(set(ws)))
-        case = F.when(cond, arr) if case is None else case.when(cond, arr)
-    party_arr = case.otherwise(F.array().cast("array<string>")) if case is not None else F.array().cast("array<string>")
-
-    def apply(toks: Column) -> Column:
-        return F.filter(toks, lambda w: ~F.array_contains(shared_arr, w) & ~F.array_contains(party_arr, w))
-
-    return apply
-
-
-def topic_matchers(dictionary: DataFrame, names: list[tuple[str, str]]) -> list[callable]:
-    """One predicate per topic deciding whether a token matches any of its patterns."""
-    rows = dictionary.select("dictionary", "topic", "pattern", "is_glob").collect()
-    out = []
-    for d, t in names:
-        exact = sorted({r["pattern"] for r in rows if (r["dictionary"], r["topic"]) == (d, t) and not r["is_glob"]})
-        globs = sorted({r["pattern"] for r in rows if (r["dictionary"], r["topic"]) == (d, t) and r["is_glob"]})
-        out.append(_matcher(_literal_array(exact), globs))
-    return out
-
-
-def _matcher(exact_arr: Column, globs: list[str]):
-    def match(w: Column) -> Column:
-        key = F.lower(w)
-        cond = F.array_contains(exact_arr, key)
-        for g in globs:
-            cond = cond | key.rlike(glob_to_regex(g))
-        return cond
-
-    return match
-
+from quire.streaming.page_scores import stream_manifesto_results
 
-def line_tokens(rows: DataFrame, rule_sets: list[rewrite.RuleSet], stops) -> DataFrame:
-    """Add ``toks``: the line's tokens after lower-casing, cleaning, rules, trimming and stops."""
-    t = rows.withColumn("text", clean(F.lower("text")))
-    for rs in rule_sets:
-        t = rewrite.apply_rules(t, rs)
-    t = t.withColumn("text", trim_white_space("text"))
-    return t.withColumn("toks", stops(words("text")))
 
+def _word_counts(c: Corpus) -> DataFrame:
+    words = c.page_tokens(stored=False).filter("party is not null")
+    return terms.term_counts(words, ["doc_id", "party"])
 
-def _fold(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one micro-batch of rows of one line block into its state.
 
-    State is one JSON object mapping ``line_no`` to the current version
-    ``[ts, line_id, party, [[k, n], ...]]``.  A row replaces the stored
-    version only when its ``(ts, line_id)`` is larger; the replaced
-    contributions are emitted negated and the new ones positive, summed per
-    ``(party, k)`` over the block.
-    """
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if pdf.empty:
-        return
-    current = json.loads(state.get[0]) if state.exists else {}
-    latest = pdf.sort_values(["line_no", "ts", "line_id"]).drop_duplicates("line_no", keep="last")
-    deltas: dict[tuple[str, str], int] = {}
-    changed = False
-    for line_no, ts, line_id, party, contrib in zip(
-        latest["line_no"], latest["ts"], latest["line_id"], latest["party"], latest["contrib"]
-    ):
-        slot = str(int(line_no))
-        cand = [int(ts), int(line_id)]
-        old = current.get(slot)
-        if old is not None and old[:2] >= cand:
-            continue
-        if old is not None:
-            for k, n in old[3]:
-                deltas[(old[2], k)] = deltas.get((old[2], k), 0) - n
-        new = [[e["k"], int(e["n"])] for e in json.loads(contrib)]
-        for k, n in new:
-            deltas[(party, k)] = deltas.get((party, k), 0) + n
-        current[slot] = [*cand, party, new]
-        changed = True
-    if changed:
-        state.update((json.dumps(current),))
-    rows = [(p, k, n) for (p, k), n in deltas.items() if n != 0]
-    if rows:
-        yield pd.DataFrame(rows, columns=["party", "k", "n"])
-
-
-def run_delta_stream(
-    spark: SparkSession,
-    contributions: DataFrame,
-    output_dir: str,
-) -> DataFrame:
-    """Run the retracting stream to completion; return all written deltas."""
-    state_in = contributions.select(
-        "doc_id",
-        F.floor(F.col("line_no") / F.lit(LINE_BLOCK)).alias("block"),
-        "line_no",
-        F.unix_micros("ingested_at").alias("ts"),
-        "line_id",
-        "party",
-        F.to_json("contrib").alias("contrib"),
-    )
-    deltas = state_in.groupBy("doc_id", "block").applyInPandasWithState(
-        _fold, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/deltas/batch={batch_id}")
-
-    q = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+def _topic_counts(c: Corpus) -> DataFrame:
+    return page_scores(c).groupBy("doc_id", "party", "dictionary", "topic").agg(
+        F.sum("hits").alias("hits"), F.sum("total").alias("tokens")
     )
-    q.awaitTermination()
-    return spark.read.schema(DELTA_SCHEMA + ", batch long").parquet(f"{output_dir}/deltas")
-
-
-def _prepared(spark: SparkSession, tables_dir: str, source: str | None, max_files: int | None):
-    t = Tables(spark, tables_dir)
-    register = reg_ops.normalise_register(t.manifestos)
-    raw = stream_source(spark, source or table_path(tables_dir, "manifesto_lines"), max_files)
-    rows = usable_stream(raw, t.manifestos).join(
-        register.select("doc_id", "party").filter(F.col("party").isNotNull()), "doc_id"
-    )
-    return t, rows
 
 
 def stream_word_counts(
@@ -188,21 +36,10 @@ def stream_word_counts(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Word counts per party over the current versions of streamed lines (no rewrite rules)."""
+    """Page words per party after streaming the whole source, stop words left out."""
     out = output_dir or new_work_path(spark, "stream_word_counts")
-    t, rows = _prepared(spark, tables_dir, source, max_files_per_trigger)
-    stops = stop_filter(tokens.build_stop_lexicon(t.stop_lists))
-    toks = line_tokens(rows, [], stops)
-    per_word = F.transform(
-        F.array_distinct("toks"),
-        lambda w: F.struct(w.alias("k"), F.size(F.filter("toks", lambda x: x == w)).cast("long").alias("n")),
-    )
-    deltas = run_delta_stream(spark, toks.withColumn("contrib", per_word), out)
-    return (
-        deltas.groupBy("party", F.col("k").alias("word"))
-        .agg(F.sum("n").alias("n"))
-        .filter(F.col("n") > 0)
-    )
+    counts = stream_manifesto_results(spark, tables_dir, out, _word_counts, source, max_files_per_trigger)
+    return counts.groupBy("party", "word").agg(F.sum("n").alias("n"))
 
 
 def stream_topic_counts(
@@ -212,38 +49,9 @@ def stream_topic_counts(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Dictionary hits and tokens per party over the current versions of streamed lines."""
+    """Dictionary hits, tokens and topic share per party after streaming the whole source."""
     out = output_dir or new_work_path(spark, "stream_topic_counts")
-    t, rows = _prepared(spark, tables_dir, source, max_files_per_trigger)
-    stops = stop_filter(tokens.build_stop_lexicon(t.stop_lists))
-    rule_sets = [rewrite.load_rules(t.rewrite_rules, "repair"), rewrite.load_rules(t.rewrite_rules, "compound")]
-    dictionary = topics.build_dictionary(t.topic_terms)
-    names = topics.load_topics(dictionary).names
-    matchers = topic_matchers(dictionary, names)
-    toks = line_tokens(rows, rule_sets, stops)
-    cells = [F.struct(F.lit(TOKENS_KEY).alias("k"), F.size("toks").cast("long").alias("n"))] + [
-        F.struct(F.lit(str(i)).alias("k"), F.size(F.filter("toks", m)).cast("long").alias("n"))
-        for i, m in enumerate(matchers)
-    ]
-    deltas = run_delta_stream(spark, toks.withColumn("contrib", F.array(*cells)), out)
-    sums = deltas.groupBy("party", "k").agg(F.sum("n").alias("n"))
-    party_tokens = sums.filter(F.col("k") == TOKENS_KEY).select("party", F.col("n").alias("tokens")).filter(
-        F.col("tokens") > 0
-    )
-    hits = sums.filter(F.col("k") != TOKENS_KEY).select("party", F.col("k").cast("int").alias("i"), F.col("n").alias("hits"))
-    grid = F.array(
-        *[F.struct(F.lit(i).alias("i"), F.lit(d).alias("dictionary"), F.lit(tp).alias("topic")) for i, (d, tp) in enumerate(names)]
-    )
-    return (
-        party_tokens.select("party", "tokens", F.explode(grid).alias("g"))
-        .select("party", "tokens", "g.i", "g.dictionary", "g.topic")
-        .join(hits, ["party", "i"], "left")
-        .select(
-            "party",
-            "dictionary",
-            "topic",
-            F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
-            "tokens",
-            (F.coalesce("hits", F.lit(0)) / F.col("tokens")).alias("prop"),
-        )
+    counts = stream_manifesto_results(spark, tables_dir, out, _topic_counts, source, max_files_per_trigger)
+    return counts.groupBy("party", "dictionary", "topic").agg(
+        F.sum("hits").alias("hits"), F.sum("tokens").alias("tokens"), (F.sum("hits") / F.sum("tokens")).alias("prop")
     )

@@ -69,48 +69,24 @@ def test_stream_manifesto_lines(spark, tmp_path, day_files):
 
 def test_stream_word_counts(spark, tmp_path, day_files):
     got = run_in_two_halves(
-        tmp_path, day_files,
-        lambda **kw: counts.stream_word_counts(spark, data_dir(D), max_files_per_trigger=9, **kw),
+        tmp_path, day_files, lambda **kw: counts.stream_word_counts(spark, data_dir(D), max_files_per_trigger=60, **kw)
     ).collect()
-    best, party = latest_usable(data_dir(D))
-    shared, own = brute.stop_words(data_dir(D))
-    expected = Counter()
-    for (doc, _), (_, _, text) in best.items():
-        p = party[doc]
-        if p is None:
-            continue
-        t = brute.strip_ws(brute.CLEAN_RE.sub("", text.lower()))
-        for w in brute.WORD_RE.findall(t):
-            if w not in shared and w not in own.get(p, set()):
-                expected[(p, w)] += 1
+    expected = Counter((p, w) for _, _, _, p, w in brute.tokens(data_dir(D)) if p is not None)
     assert {(r["party"], r["word"]): r["n"] for r in got} == dict(expected)
+    assert len(got) == len(expected)
 
 
 def test_stream_topic_counts(spark, tmp_path, day_files):
     got = run_in_two_halves(
-        tmp_path, day_files,
-        lambda **kw: counts.stream_topic_counts(spark, data_dir(D), max_files_per_trigger=9, **kw),
+        tmp_path, day_files, lambda **kw: counts.stream_topic_counts(spark, data_dir(D), max_files_per_trigger=60, **kw)
     ).collect()
-    d = data_dir(D)
-    best, party = latest_usable(d)
-    shared, own = brute.stop_words(d)
-    rep, comp = brute.load_rules(d, "repair"), brute.load_rules(d, "compound")
-    dic = brute.dictionary(d)
-    topics = sorted({(a, b) for a, b, _ in dic})
-    tokens, hits = Counter(), Counter()
-    for (doc, _), (_, _, text) in best.items():
-        p = party[doc]
-        if p is None:
-            continue
-        t = brute.CLEAN_RE.sub("", text.lower())
-        t = brute.strip_ws(brute.rewrite(brute.rewrite(t, p, rep), p, comp))
-        ws = [w for w in brute.WORD_RE.findall(t) if w not in shared and w not in own.get(p, set())]
-        tokens[p] += len(ws)
-        for dt in topics:
-            pats = [x for a, b, x in dic if (a, b) == dt]
-            hits[(p, *dt)] += sum(1 for w in ws if any(brute.glob_match(w, x) for x in pats))
-    expected = {(p, *dt): (hits[(p, *dt)], tokens[p]) for p in tokens if tokens[p] > 0 for dt in topics}
-    assert {(r["party"], r["dictionary"], r["topic"]): (r["hits"], r["tokens"]) for r in got} == expected
+    expected = {}
+    for _, _, party, dictionary, topic, hits, _, total, _ in brute.topic_scores(data_dir(D)):
+        sums = expected.setdefault((party, dictionary, topic), [0, 0])
+        sums[0] += hits
+        sums[1] += total
+    assert {(r["party"], r["dictionary"], r["topic"]): [r["hits"], r["tokens"]] for r in got} == expected
+    assert all(abs(r["prop"] - r["hits"] / r["tokens"]) < 1e-12 for r in got)
 
 
 def test_stream_page_topic_scores(spark, tmp_path, day_files):
