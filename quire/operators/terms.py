@@ -9,7 +9,7 @@ one task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.session import ensure_checkpoint_dir
@@ -44,7 +44,25 @@ def tf_idf(counts: DataFrame, group: str) -> DataFrame:
     )
 
 
-def top_k(df: DataFrame, group: str | None, score: str, k: int, digits: int | None = None) -> DataFrame:
+def _deviation(observed: Column, row: Column, column: Column, total: Column) -> Column:
+    return F.when(observed > 0, observed * F.log(observed * total / (row * column))).otherwise(0.0)
+
+
+def log_likelihood_ratio(n: Column, row: Column, column: Column, total: Column) -> Column:
+    """Log-likelihood ratio for independence of a 2x2 table with ``n`` in its first cell.
+
+    ``row`` and ``column`` are the totals of that cell's row and column.
+    """
+    n, r, c, t = (x.cast("double") for x in (n, row, column, total))
+    return 2 * (
+        _deviation(n, r, c, t)
+        + _deviation(r - n, r, t - c, t)
+        + _deviation(c - n, t - r, c, t)
+        + _deviation(t - r - c + n, t - r, t - c, t)
+    )
+
+
+def top_k(df: DataFrame, group: str | list[str] | None, score: str, k: int, digits: int | None = None) -> DataFrame:
     """Rows whose rank within ``group`` is at most ``k``, ties at the cut kept.
 
     rank = 1 + the number of rows of the group with a strictly greater score

@@ -26,7 +26,8 @@ class Corpus:
 
     ``text_lines`` (``doc_id, line_no, text``) and ``word_vectors`` (``word,
     vector``) take the place of the tables of loaded lines and vectors, for
-    example when both were read from text files.
+    example when both were read from text files.  ``register`` takes the place
+    of the normalised register of manifestos.
     """
 
     def __init__(
@@ -35,19 +36,21 @@ class Corpus:
         tables_dir: str,
         text_lines: DataFrame | None = None,
         word_vectors: DataFrame | None = None,
+        register: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
         self.text_lines = text_lines
         self._word_vectors = word_vectors
+        self._register = register
         self._sentence_tokens: dict = {}
         self._party_lines: dict = {}
 
     # -- inputs -----------------------------------------------------------
     @cached_property
     def register(self) -> DataFrame:
-        return register.normalise_register(self.tables.manifestos)
+        return self._register if self._register is not None else register.normalise_register(self.tables.manifestos)
 
     @cached_property
     def word_vectors(self) -> DataFrame:
