@@ -4,8 +4,10 @@ Candidates come from an LSH forest.  Every document has a MinHash signature,
 and several trees order all documents by different stretches of it.  In each
 order a document meets the neighbours with which it shares a prefix; in a
 crowded region only those with the longest common prefix, so that the depth
-of comparison follows the density of the region.  Documents whose signatures
-agree well enough form a cluster of candidates.
+of comparison follows the density of the region.  The other members of a
+crowded region meet afterwards, tile by tile, so that crowding costs time but
+no link.  Documents whose signatures agree well enough form a cluster of
+candidates.
 
 Links are then confirmed on the full shingle sets: all pairs of a cluster are
 compared, large clusters tile by tile.  Documents with equal sets are
@@ -31,9 +33,10 @@ DEPTH = 4
 SIGNATURE = 64
 #: Chance at most that two documents just similar enough share the first value of no tree.
 MISSED = 3e-7
-#: Neighbours met in a crowded region of a tree.
+#: Neighbours met in a crowded region of a tree, and size of its tiles.
 NEIGHBOURS = 2048
 TILE = 128
+TILE_PAIR = ["tree", "value", "tile_a", "tile_b"]
 #: A row's id (0 where it is null, then ``unnamed``) and the hash of its text, in order of precedence.
 KEY = ["unnamed", "id", "version"]
 
@@ -120,8 +123,8 @@ def _sketch(trees: int):
     return run
 
 
-def _neighbour_links(share: float):
-    """Links between documents of one region of a tree whose signatures agree."""
+def _agreeing(share: float):
+    """A function that links those of the given documents whose signatures agree."""
 
     def links(ids: np.ndarray, signatures: list[bytes]) -> pd.DataFrame:
         s = np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(ids), SIGNATURE)
@@ -135,17 +138,24 @@ def _neighbour_links(share: float):
         joined = label != np.arange(len(ids))
         return pd.DataFrame({"a": ids[joined], "b": ids[label[joined]]})
 
+    return links
+
+
+def _neighbour_links(share: float, neighbours: int):
+    """Links between neighbours in one region of a tree."""
+    links = _agreeing(share)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held_key, ids, signatures = None, [], []
         for batch in batches:
             out = []
             region = batch["tree"].astype(str).str.cat(batch["order_key"].map(lambda k: k[:4].hex()))
             for key, i, signature in zip(region, batch["id"], batch["signature"]):
-                if key != held_key or len(ids) >= 2 * NEIGHBOURS:
+                if key != held_key or len(ids) >= 2 * neighbours:
                     if len(ids) > 1:
                         out.append(links(np.array(ids), signatures))
                     # in a crowded region the latest documents stay as neighbours of the next ones
-                    keep = NEIGHBOURS if key == held_key else 0
+                    keep = neighbours if key == held_key else 0
                     ids, signatures = ids[len(ids) - keep :], signatures[len(signatures) - keep :]
                     held_key = key
                 ids.append(i)
@@ -158,6 +168,54 @@ def _neighbour_links(share: float):
     return run
 
 
+def _tile_links(share: float):
+    """Links within two tiles of a crowded region."""
+    links = _agreeing(share)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in whole_groups(batches, TILE_PAIR):
+            for rows in batch.groupby(TILE_PAIR, sort=False).indices.values():
+                yield links(batch["id"].to_numpy()[rows], batch["signature"].to_numpy()[rows].tolist())
+
+    return run
+
+
+def _candidate_links(nodes: DataFrame, share: float, neighbours: int) -> DataFrame:
+    """Links between all documents that share a region of some tree and whose signatures agree.
+
+    ``nodes`` has ``id``, ``signature`` and ``orders``.  A region that is not
+    crowded stays in one task; a crowded one may be cut anywhere, since its
+    tiles are compared as well.
+    """
+    trees = nodes.select("id", "signature", F.posexplode("orders").alias("tree", "order_key"))
+    trees = trees.withColumn("value", F.substring("order_key", 1, 4))
+    tiles = F.ceil(F.count("*") / neighbours).cast("int").alias("tiles")
+    crowded = trees.groupBy("tree", "value").agg(tiles).filter("tiles > 1").checkpoint()
+
+    cut = F.when(F.col("tiles").isNotNull(), F.struct("order_key", "id")).otherwise(
+        F.struct(F.col("value").alias("order_key"), F.lit(0).cast("long").alias("id"))
+    )
+    sorted_rows = (
+        trees.join(crowded, ["tree", "value"], "left")
+        .withColumn("cut", cut)
+        .repartitionByRange("tree", "cut")
+        .sortWithinPartitions("tree", "order_key", "id")
+        .select("id", "signature", "tree", "order_key")
+    )
+    near = sorted_rows.mapInPandas(_neighbour_links(share, neighbours), "a long, b long")
+
+    own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    rest = (
+        trees.join(crowded, ["tree", "value"])
+        .select("id", "signature", "tree", "value", own.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+        .filter("tile <> other")
+        .select("id", "signature", "tree", "value", F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"))
+        .repartition(*TILE_PAIR)
+        .sortWithinPartitions(*TILE_PAIR)
+    )
+    return near.unionByName(rest.mapInPandas(_tile_links(share), "a long, b long"))
+
+
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all pairs of sets."""
     values, counts = np.unique(np.concatenate(sets), return_counts=True)
@@ -206,7 +264,9 @@ def _keys(id_col: str, text_col: str) -> list[Column]:
     ]
 
 
-def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, similarity: int) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, id_col: str, text_col: str, similarity: int, neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """Every row's KEY, ``row`` number, ``n_shingles`` and ``lead``.
 
     ``lead`` is the KEY and row number of the first row of the row's group, by
@@ -227,13 +287,10 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, similarity: int)
     # the checkpoint fixes the numbers given to the distinct sets
     kept = firsts.withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
-    trees = (
-        sketches.join(kept.select(F.col("first.row").alias("row"), "node"), "row")
-        .select(F.col("node").alias("id"), "signature", F.posexplode("orders").alias("tree", "order_key"))
-        .repartitionByRange("tree", "order_key", "id")
-        .sortWithinPartitions("tree", "order_key", "id")
+    nodes = sketches.select("row", "signature", "orders").join(
+        kept.select(F.col("first.row").alias("row"), F.col("node").alias("id")), "row"
     )
-    clusters = connected_components(trees.mapInPandas(_neighbour_links(candidate_share(similarity)), "a long, b long"))
+    clusters = connected_components(_candidate_links(nodes, candidate_share(similarity), neighbours))
     roots = clusters.select(F.col("component").alias("id"), "component").distinct()
     clusters = clusters.unionByName(roots).checkpoint()
     tiles = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
@@ -262,7 +319,11 @@ def _is_lead() -> Column:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: int = SIMILARITY,
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """Near-duplicate group of every row: ``id``, ``n_shingles``, ``component``, ``kept``.
 
@@ -272,10 +333,12 @@ def near_duplicates(
     marks exactly one row of each group: the first by id, nulls last, then by
     the hash of the text.  Null, empty and blank texts have no shingles, are
     linked with nothing and are all kept.  Ids are integers and may repeat.
+    ``neighbours`` is the number of documents from which a region of the
+    forest counts as crowded; it changes the work, not the result.
     """
     own = F.when(~F.col("unnamed"), F.col("id"))
     lead = F.when(~F.col("lead.unnamed"), F.col("lead.id"))
-    return _grouped_rows(docs, id_col, text_col, similarity).select(
+    return _grouped_rows(docs, id_col, text_col, similarity, neighbours).select(
         own.alias("id"),
         "n_shingles",
         F.when(F.col("lead").isNull(), own).otherwise(lead).alias("component"),
