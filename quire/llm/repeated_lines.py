@@ -64,33 +64,32 @@ def remove_repeated_lines(
     )
     later = windows.join(repeated, ["h1", "h2"]).filter(~place.eqNullSafe(F.col("first")))
 
-    # union of the covered stretches: sorted by start, a new stretch begins past the furthest end so far
+    # union of the covered stretches: sorted by start they are sorted by end as well, so one
+    # stretch of the union starts and ends where neighbours leave a gap
     spans = later.groupBy("id", "version").agg(F.array_sort(F.collect_set(F.struct("top", "bottom"))).alias("s"))
-    merged = F.aggregate(
-        "s",
-        F.array().cast("array<struct<top:int,bottom:int>>"),
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (x["top"] <= F.element_at(done, -1)["bottom"] + 1),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(
-                    F.struct(
-                        F.element_at(done, -1)["top"].alias("top"),
-                        F.greatest(F.element_at(done, -1)["bottom"], x["bottom"]).alias("bottom"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(x))),
+    opens = F.filter("s", lambda x, i: F.coalesce(F.get("s", i - 1)["bottom"] + 1 < x["top"], F.lit(True)))
+    closes = F.filter("s", lambda x, i: F.coalesce(F.get("s", i + 1)["top"] > x["bottom"] + 1, F.lit(True)))
+    spans = spans.select(
+        F.col("id").alias("cut_id"),
+        F.col("version").alias("cut_version"),
+        F.transform(opens, lambda x: x["top"]).alias("tops"),
+        F.transform(closes, lambda x: x["bottom"]).alias("bottoms"),
     )
-    spans = spans.select(F.col("id").alias("cut_id"), F.col("version").alias("cut_version"), merged.alias("cuts"))
 
     held = docs.select(F.struct("*").alias("row"), *key)
     joined = held.join(
         spans, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version")), "left"
     )
-    lines = F.split(F.col("row")[text_col], "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.exists("cuts", lambda c: i.between(c["top"], c["bottom"])))
-    new_text = F.when(F.col("cuts").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
+
+    def between_cuts(lines: Column, k: Column) -> Column:
+        first = F.coalesce(F.get("bottoms", k - 1) + 1, F.lit(0))
+        return F.slice(lines, first + 1, F.coalesce(F.get("tops", k), F.size(lines)) - first)
+
+    kept = F.transform(
+        F.array(F.split(F.col("row")[text_col], "\n", -1)),
+        lambda lines: F.flatten(F.transform(F.sequence(F.lit(0), F.size("tops")), lambda k: between_cuts(lines, k))),
+    )
+    new_text = F.when(F.col("tops").isNull(), F.col("row")[text_col]).otherwise(F.array_join(F.get(kept, F.lit(0)), "\n"))
     return joined.select(
         *[(new_text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]
     )
