@@ -121,13 +121,17 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     and vectors that are null, empty, zero or hold a null or non-finite
     component are linked with nothing.  Equal vectors are compared once, for
     all their copies.  ``component`` is the smallest id reachable over links.
+    Every input row gives one row; rows that share an id are vectors of their
+    own, so a row loaded twice is linked with its copy.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     # single precision vectors travel as such, and are compared in double precision
     kind = "f4" if vectors.schema["vector"].dataType.elementType == T.FloatType() else "f8"
-    fit = vectors.filter(
-        F.col("label").isNotNull() & F.col("id").isNotNull() & usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
-    ).select("id", F.col("label").cast("string").alias("label"), F.size("vector").alias("size"), "vector")
+    comparable = F.coalesce(
+        F.col("label").isNotNull() & F.col("id").isNotNull() & usable(F.col("vector")) & F.exists("vector", lambda x: x != 0),
+        F.lit(False),
+    )
+    fit = vectors.filter(comparable).select("id", F.col("label").cast("string").alias("label"), F.size("vector").alias("size"), "vector")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,10 +139,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             yield batch
 
     rows = fit.mapInPandas(pack, "id long, label string, size int, vector binary").checkpoint()
-    kinds = (
-        rows.groupBy("label", "size", "vector").agg(F.min("id").alias("same_as"), F.count("*").alias("copies")).checkpoint()
-    )
-    cells = kinds.withColumnRenamed("same_as", "id").mapInPandas(
+    kinds = rows.groupBy("label", "size", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    # the checkpoint fixes the numbers given to the distinct vectors
+    kinds = kinds.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    cells = kinds.select("label", "size", "vector", "copies", F.col("node").alias("id")).mapInPandas(
         _cells(cosine, kind), "label string, size int, block int, cell string, stays boolean, id long, copies long, vector binary"
     )
     tiles = cells.groupBy(*CELL).agg(F.ceil(F.count("*") / (2 * TILE)).cast("int").alias("tiles")).checkpoint()
@@ -151,17 +155,17 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     found = by_tile(placed.drop("tiles", "own", "all"), [*CELL, "tile", "other"]).mapInPandas(
         _links(cosine, kind), "id long, n long, root long"
     ).checkpoint()
-    counts = found.groupBy(F.col("id").alias("same_as")).agg(F.sum("n").alias("n"))
-    groups = connected_components(found.select("id", "root")).withColumnRenamed("id", "same_as")
-    kinds = kinds.join(counts, "same_as", "left").join(groups, "same_as", "left").select(
-        "label", "size", "vector",
+    counts = found.groupBy(F.col("id").alias("node")).agg(F.sum("n").alias("n"))
+    groups = connected_components(found.select("id", "root")).withColumnRenamed("id", "node")
+    kinds = kinds.join(counts, "node", "left").join(groups, "node", "left").select(
+        "label", "size", "vector", "first",
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "same_as").alias("component"),
+        F.coalesce("component", "node").alias("group"),
     ).checkpoint()
+    kinds = kinds.join(kinds.groupBy("group").agg(F.min("first").alias("component")), "group")
     linked = rows.join(kinds, ["label", "size", "vector"]).select("id", "n_links", "component")
-    return vectors.select("id").join(linked, "id", "left").select(
-        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component")
-    )
+    alone = vectors.filter(~comparable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return linked.unionByName(alone)
 
 
 def similar_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:
