@@ -5,7 +5,8 @@ the largest inner product belongs to the nearest vector.  Data and queries are
 grouped by their nearest pivot.  From the radius of each group of queries and
 the smallest pivot distances of the data follows a bound within which all
 answers of the group lie; only data within the bound are copied to it.  Groups
-are solved tile by tile, and the best of all tiles are the result.
+whose bound leaves out little share one copy of the data instead.  Groups are
+solved tile by tile, and the best of all tiles are the result.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from quire.session import ensure_checkpoint_dir
 #: Pivots are this many data vectors, chosen by a hash of their id.
 PIVOTS = 16
 TILE = 2048
+#: Share of the data within the bound of a group from which it joins the groups that see all data.
+OPEN_SHARE = 0.5
+#: The region of these groups.
+OPEN = -1
 EXACT = 2.0**53
 
 
@@ -63,9 +68,9 @@ def _tile_best(k: int):
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest inner products of each query: ``query_id``, ``rank``, ``id``, ``score``.
 
-    Both tables have ``id`` (unique) and ``vector``, whole numbers as doubles.  A
-    query is not compared with the vector of its own id.  Ties go to the
-    smaller id.  Vectors that are null, empty or hold a null or non-finite
+    Both tables have ``id`` and ``vector``, whole numbers as doubles.  Ids name
+    one vector each; a row loaded several times counts once.  A query is not
+    compared with the vector of its own id.  Ties go to the smaller id.  Vectors that are null, empty or hold a null or non-finite
     component take no part; only vectors of one size are compared.
     """
     spark = vectors.sparkSession
@@ -85,13 +90,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
 
     def prepared(table: DataFrame) -> DataFrame:
         fit = table.filter(F.col("id").isNotNull() & usable(F.col("vector"))).select("id", "vector")
-        return fit.mapInPandas(pack, "id long, size int, norm double, vector binary").checkpoint()
+        packed = fit.mapInPandas(pack, "id long, size int, norm double, vector binary")
+        return packed.dropDuplicates(["id", "vector"]).checkpoint()
 
     data, asked = prepared(vectors), prepared(queries)
-    results = [
-        _nearest_of_size(data.filter(F.col("size") == s["size"]), asked.filter(F.col("size") == s["size"]), k)
-        for s in asked.select("size").distinct().collect()
-    ]
+    results = []
+    for size in [s["size"] for s in asked.select("size").distinct().collect()]:
+        tiles = placed_rows(data.filter(F.col("size") == size), asked.filter(F.col("size") == size), k)
+        if tiles is not None:
+            best_of = by_tile(tiles, ["region", "tile", "other"]).mapInPandas(_tile_best(k), "query_id long, id long, score long")
+            results.append(best_of)
     best = spark.createDataFrame([], "query_id long, id long, score long")
     for part in results:
         best = best.unionByName(part)
@@ -99,12 +107,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
-def _nearest_of_size(data: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+def placed_rows(data: DataFrame, asked: DataFrame, k: int) -> DataFrame | None:
+    """Every query and every vector in each tile where it is needed; None without data.
+
+    Both tables have ``id, norm, vector`` (packed, of one size).
+    """
     top = data.agg(F.max("norm")).collect()[0][0] or 0.0
     sample = data.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toPandas()
-    none = asked.sparkSession.createDataFrame([], "query_id long, id long, score long")
     if sample.empty:
-        return none
+        return None
     pivots = np.column_stack([stacked(sample["vector"]), np.sqrt(np.maximum(top - sample["norm"], 0))])
 
     def summarise(is_query: bool):
@@ -132,8 +143,33 @@ def _nearest_of_size(data: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     for region, radius in zip(wanted["region"], wanted["radius"]):
         reach = np.sort([radius + between[region, r] + d for r, near in zip(held["region"], held["closest"]) for d in near])
         bounds[region] = (radius, reach[k] if len(reach) > k else np.inf)
-    query_tiles = {r: -(-n // TILE) for r, n in zip(wanted["region"], wanted["n"])}
-    data_tiles = -(-int(held["n"].sum()) // TILE)
+
+    def needed(far: np.ndarray, region: int) -> np.ndarray:
+        """Which vectors, given by their pivot distances, can be an answer in a group of queries."""
+        radius, reach = bounds[region]
+        nearest = far.argmin(1)
+        gap = np.maximum(2 * between[region, nearest], 1e-12)
+        plane = np.where(nearest == region, 0, (far[:, region] ** 2 - far.min(1) ** 2) / gap)
+        return np.maximum(far[:, region] - radius, plane) <= reach + 1e-6 * (1 + reach)
+
+    def data_distances(batch: pd.DataFrame) -> np.ndarray:
+        return _distances(stacked(batch["vector"]), np.sqrt(np.maximum(top - batch["norm"], 0)), pivots)
+
+    def count_needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                far = data_distances(batch)
+                yield pd.DataFrame({"region": list(bounds), "n": [int(needed(far, r).sum()) for r in bounds]})
+
+    total = int(held["n"].sum())
+    counts = data.mapInPandas(count_needed, "region int, n long").groupBy("region").agg(F.sum("n").alias("n")).toPandas()
+    open_regions = set(counts["region"][counts["n"] > OPEN_SHARE * total])
+    asking: dict[int, int] = {}
+    for region, n in zip(wanted["region"], wanted["n"]):
+        group = OPEN if region in open_regions else region
+        asking[group] = asking.get(group, 0) + int(n)
+    query_tiles = {group: -(-n // TILE) for group, n in asking.items()}
+    data_tiles = -(-total // TILE)
     columns = ["region", "tile", "other", "asks", "id", "vector"]
 
     def place(is_query: bool):
@@ -141,29 +177,27 @@ def _nearest_of_size(data: DataFrame, asked: DataFrame, k: int) -> DataFrame:
             for batch in batches:
                 if not len(batch):
                     continue
-                extra = np.zeros(len(batch)) if is_query else np.sqrt(np.maximum(top - batch["norm"], 0))
-                far = _distances(stacked(batch["vector"]), extra, pivots)
-                nearest = far.argmin(1)
+                if is_query:
+                    nearest = _distances(stacked(batch["vector"]), np.zeros(len(batch)), pivots).argmin(1)
+                    home = np.where(np.isin(nearest, list(open_regions)), OPEN, nearest)
+                else:
+                    far = data_distances(batch)
                 mixed = batch["id"].to_numpy() * 2654435761 % 2**31
-                for region, (radius, reach) in bounds.items():
+                for group, tiles in query_tiles.items():
                     if is_query:
-                        use = nearest == region
+                        use = home == group
                     else:
-                        slack = 1e-6 * (1 + reach)
-                        gap = np.maximum(2 * between[region, nearest], 1e-12)
-                        plane = np.where(nearest == region, 0, (far[:, region] ** 2 - far.min(1) ** 2) / gap)
-                        use = np.maximum(far[:, region] - radius, plane) <= reach + slack
-                    own = mixed[use] % (query_tiles[region] if is_query else data_tiles)
-                    for t in range(data_tiles if is_query else query_tiles[region]):
-                        part = batch[use].assign(region=region, asks=is_query)
+                        use = np.ones(len(batch), dtype=bool) if group == OPEN else needed(far, group)
+                    own = mixed[use] % (tiles if is_query else data_tiles)
+                    for t in range(data_tiles if is_query else tiles):
+                        part = batch[use].assign(region=group, asks=is_query)
                         part["tile"], part["other"] = (own, t) if is_query else (t, own)
                         yield part[columns]
 
         return run
 
     rows = "region int, tile long, other long, asks boolean, id long, vector binary"
-    tiles = data.mapInPandas(place(False), rows).unionByName(asked.mapInPandas(place(True), rows))
-    return by_tile(tiles, ["region", "tile", "other"]).mapInPandas(_tile_best(k), "query_id long, id long, score long")
+    return data.mapInPandas(place(False), rows).unionByName(asked.mapInPandas(place(True), rows))
 
 
 def nearest_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:
