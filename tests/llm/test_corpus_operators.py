@@ -48,6 +48,25 @@ def test_later_line_passages_go(spark):
     assert repeated_lines.remove_repeated_lines(docs.filter("false")).count() == 0
 
 
+def test_cut_lines_equal_brute_force(spark):
+    rng = np.random.default_rng(12)
+    texts = ["\n".join(rng.choice(["a", "b", "c", "", " "], rng.integers(0, 30))) for _ in range(60)]
+    texts += ["\n".join(f"line {i % 5000}" for i in range(20_000))]
+    seen, expected = set(), {}
+    for n, text in enumerate(texts, 1):
+        lines = text.split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip(" ")]
+        gone = set()
+        for at in range(len(filled) - 2):
+            window = tuple(lines[i] for i in filled[at : at + 3])
+            if window in seen:
+                gone |= set(range(filled[at], filled[at + 2] + 1))
+            seen.add(window)
+        expected[n] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    out = repeated_lines.remove_repeated_lines(frame(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in out} == expected
+
+
 def test_personal_data_formats_and_learned_ones(spark):
     # all identifiers here are invented
     cards = []
@@ -172,6 +191,20 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(docs.filter("false"), F.col("n")).count() == 0
 
 
+def test_token_counts_equal_the_library(spark):
+    import base64
+
+    import tiktoken
+
+    # a made-up vocabulary: all bytes and a few longer parts
+    words = [bytes([b]) for b in range(256)] + [b"th", b"the", b" t", b" the", b"  ", b"in", b"ing", "é".encode()]
+    ranks = b"\n".join(base64.b64encode(w) + b" %d" % i for i, w in enumerate(words))
+    coder = tiktoken.Encoding("test", pat_str=packing.WORD_PATTERN, mergeable_ranks={w: i for i, w in enumerate(words)}, special_tokens={})
+    texts = ["the thing  in the\n\n end ", " the", "it's  é 12 345!?", "a\tb \n c", " ", "", None, "the " * 20_000, "x" * 5000, "\u00a0the\u3000thing"]
+    out = frame(spark, texts).withColumn("n", packing.token_count(ranks, F.col("text"))).collect()
+    assert {r["doc_id"]: r["n"] for r in out} == {i: len(coder.encode_ordinary(t or "")) for i, t in enumerate(texts, 1)}
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=x>Home</a></nav>"
@@ -252,6 +285,12 @@ def test_similar_vectors_equal_brute_force(spark, vectors):
         expected = (linked[i].sum(), group[i]) if i < len(rows) else (0, i)
         assert (out[i]["n_links"], out[i]["component"]) == expected
     assert linked.any()
+    # repeated rows, and two vectors under one id, keep a result each
+    one, other = [1.0, 0.0], [0.0, 1.0]
+    again = spark.createDataFrame([(5, one, 1), (5, one, 1), (5, other, 1), (3, other, 1), (9, one, 2), (9, None, 1)], table.schema)
+    found = sorted((r["id"], r["n_links"], r["component"]) for r in similar_vectors.similar_vectors(again).collect())
+    assert found == [(3, 1, 3), (5, 1, 3), (5, 1, 5), (5, 1, 5), (9, 0, 9), (9, 0, 9)]
+    assert similar_vectors.similar_vectors(again.filter("false")).count() == 0
 
 
 def test_nearest_vectors_equal_brute_force(spark, vectors):
@@ -266,6 +305,25 @@ def test_nearest_vectors_equal_brute_force(spark, vectors):
         best = [i for i in np.lexsort((np.arange(len(rows)), -score)) if i != q][:4]
         assert [(r["id"], r["score"]) for r in sorted(out, key=lambda r: r["rank"]) if r["query_id"] == q] == [(i, score[i]) for i in best]
     assert nearest_vectors.nearest_vectors(whole.filter("false"), whole, k=4).count() == 0
+    twice = nearest_vectors.nearest_vectors(whole.unionAll(whole), whole.unionAll(whole).filter("id % 7 = 0"), k=4)
+    assert sorted(twice.collect()) == sorted(out)
+
+
+def test_distant_groups_are_not_copied_to_queries(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = np.round(1000 * np.eye(8))
+    points = np.round(np.repeat(centres, 100, axis=0) + rng.normal(0, 5, (800, 8)))
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "id long, vector array<double>")
+    placed, place = [], nearest_vectors.placed_rows
+    monkeypatch.setattr(nearest_vectors, "placed_rows", lambda *args: placed.append(place(*args)) or placed[-1])
+    out = nearest_vectors.nearest_vectors(table, table.filter("id % 20 = 0"), k=3).collect()
+    for q in range(0, 800, 20):
+        score = (points @ points[q]).astype(int)
+        best = [i for i in np.lexsort((np.arange(800), -score)) if i != q][:3]
+        assert [r["id"] for r in sorted(out, key=lambda r: r["rank"]) if r["query_id"] == q] == best
+    copies = placed[0].filter("not asks").groupBy("region").count().collect()
+    assert copies and all(r["count"] < 400 for r in copies if r["region"] != nearest_vectors.OPEN)
+    assert any(r["region"] != nearest_vectors.OPEN for r in copies)
 
 
 def test_digest_of_untouched_text(spark):
