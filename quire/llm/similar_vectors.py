@@ -1,15 +1,17 @@
 """Links between vectors of one label whose cosine is high enough.
 
-Vectors are scaled to length one and rotated, and their components are split
-into blocks.  A cosine of at least ``c`` means a squared distance of at most
-2 - 2c, so in at least one block the squared distance is within that block's
-share of it.  Each block is joined by range: cells of a grid over its leading
-components bring together all rows that can be that close.  A pair is taken
-up in the first block that finds it and confirmed by its exact cosine.
+Every two different vectors of a label are compared.  Vectors are packed into
+blocks of many rows, which are stored once; each task then reads two groups of
+blocks and multiplies block by block, so what is stored and shuffled grows
+with the vectors and not with their pairs.  A first look in single precision
+leaves out pairs that are clearly too far apart; the others are confirmed by
+their cosine in double precision.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,103 +20,154 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.llm.arrays import linked_groups, whole_groups
+from quire.llm.arrays import linked_groups
 from quire.llm.components import connected_components
-from quire.llm.vectors import by_tile, stacked, usable
+from quire.llm.vectors import usable
 from quire.session import ensure_checkpoint_dir
 
 COSINE = 0.93
-BLOCKS = 4
-GRID_COMPONENTS = 2
-TILE = 1024
+#: Vectors of a block.
+TILE = 2048
 #: Pairs confirmed at once.
 PAIRS = 1 << 15
-#: Width of a grid cell in units of the reach of a block.
-CELL_WIDTH = 4
-CELL = ["label", "size", "block", "cell"]
-_SLACK = 1e-9
+#: Bytes of vectors that a task holds while it compares them with others.
+GROUP_BYTES = 32 << 20
+#: Fewest groups of blocks, so that small tables are compared by several tasks too.
+GROUPS = 8
+BLOCK = "label string, size int, n int, keys binary, first binary, copies binary, vectors binary"
 
 
-def _rotated(vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Unit vectors, and their blocks after a fixed random rotation."""
-    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    turn, _ = np.linalg.qr(np.random.default_rng(7).standard_normal((unit.shape[1],) * 2))
-    return unit, np.array_split(unit @ turn, min(BLOCKS, unit.shape[1]), axis=1)
+def _packed(kind: str):
+    """Vectors as bytes, with a digest that stands for the vector."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["vector"] = [(np.asarray(v, dtype=kind) + np.dtype(kind).type(0)).tobytes() for v in batch["vector"]]
+            batch["key"] = [hashlib.blake2b(v, digest_size=16).digest() for v in batch["vector"]]
+            yield batch
+
+    return run
+
+
+def _blocks(tile: int):
+    """Blocks of up to ``tile`` vectors from rows sorted by label and size."""
 
-def _budget(cosine: float, block: np.ndarray, size: int) -> float:
-    return (2 - 2 * cosine) * block.shape[1] / size + _SLACK
+    def block(kind: tuple, rows: pd.DataFrame) -> dict:
+        return {
+            "label": kind[0],
+            "size": kind[1],
+            "n": len(rows),
+            "keys": b"".join(rows["key"]),
+            "first": rows["first"].to_numpy(np.int64).tobytes(),
+            "copies": rows["copies"].to_numpy(np.int64).tobytes(),
+            "vectors": b"".join(rows["vector"]),
+        }
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple, pd.DataFrame] = {}
+        for batch in batches:
+            for kind, rows in batch.groupby(["label", "size"]):
+                if kind not in held:
+                    # rows are sorted: blocks of earlier kinds are complete
+                    for k in list(held):
+                        yield pd.DataFrame([block(k, held.pop(k))])
+                else:
+                    rows = pd.concat([held.pop(kind), rows])
+                while len(rows) > tile:
+                    yield pd.DataFrame([block(kind, rows.iloc[:tile])])
+                    rows = rows.iloc[tile:]
+                held[kind] = rows
+        for k, rows in held.items():
+            yield pd.DataFrame([block(k, rows)])
+
+    return run
 
-def _cells(cosine: float, kind: str):
-    """One row per block for the cell of a vector, and one for each cell within reach."""
+
+def _members(tile: int):
+    """One row for each vector of a block."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, rows in batch.groupby("size"):
-                _, blocks = _rotated(stacked(rows["vector"], kind))
-                for b, block in enumerate(blocks):
-                    reach = np.sqrt(_budget(cosine, block, size))
-                    lead = block[:, :GRID_COMPONENTS]
-                    home = np.floor(lead / (CELL_WIDTH * reach)).astype(int)
-                    low, high = (np.floor((lead + d) / (CELL_WIDTH * reach)).astype(int) for d in (-reach, reach))
-                    out = [(rows.index, home, True)]
-                    for corner in np.ndindex(*(2,) * lead.shape[1]):
-                        cell = np.where(np.array(corner) == 1, high, low)
-                        new = ((np.array(corner) == 0) | (high > low)).all(axis=1)
-                        out.append((rows.index[new], cell[new], False))
-                    for index, cell, stays in out:
-                        part = rows.loc[index].copy()
-                        part["block"], part["stays"] = b, stays
-                        part["cell"] = [":".join(map(str, c)) for c in cell]
-                        yield part[[*CELL, "stays", "id", "copies", "vector"]]
+            for b in batch.itertuples():
+                yield pd.DataFrame(
+                    {
+                        "node": b.no * tile + np.arange(b.n),
+                        "label": b.label,
+                        "size": b.size,
+                        "key": [b.keys[i : i + 16] for i in range(0, len(b.keys), 16)],
+                        "first": np.frombuffer(b.first, np.int64),
+                        "copies": np.frombuffer(b.copies, np.int64),
+                    }
+                )
 
     return run
 
 
-def _links(cosine: float, kind: str):
-    """Number of linked vectors, and a member of the same group, for each vector in each tile."""
+def _unit(packed: bytes, n: int, kind: str) -> np.ndarray:
+    vectors = np.frombuffer(packed, dtype=kind).reshape(n, -1).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _linked(x: np.ndarray, y: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``x`` and ``y`` of the pairs of unit vectors with at least this cosine."""
+    # more than single precision can be off by for vectors of length one
+    slack = 1e-6 + 2.5e-7 * x.shape[1]
+    left, right = np.nonzero(x.astype(np.float32) @ y.astype(np.float32).T >= cosine - slack)
+    good = np.zeros(len(left), dtype=bool)
+    for i in range(0, len(left), PAIRS):
+        a, b = left[i : i + PAIRS], right[i : i + PAIRS]
+        good[i : i + PAIRS] = np.einsum("ij,ij->i", x[a], y[b]) >= cosine
+    return left[good], right[good]
+
+
+def _links(cosine: float, kind: str, tile: int):
+    """Number of linked vectors, and a member of the same group, for each vector of two blocks."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = [*CELL, "tile", "other"]
-        for batch in whole_groups(batches, keys):
-            out = []
-            for at in batch.groupby(keys, sort=False).indices.values():
-                rows = batch.iloc[at]
-                stays = rows["stays"].to_numpy()
-                if stays.all() or not stays.any():
+        for batch in batches:
+            for b in batch.itertuples():
+                same = b.no == b.other_no
+                x = _unit(b.vectors, b.n, kind)
+                y = x if same else _unit(b.other_vectors, b.other_n, kind)
+                left, right = _linked(x, y, cosine)
+                if same:
+                    apart = left != right
+                    left, right = left[apart], right[apart]
+                if not len(left):
                     continue
-                unit, blocks = _rotated(stacked(rows["vector"], kind))
-                ids = rows["id"].to_numpy()
-                *earlier, block = blocks[: int(rows["block"].iloc[0]) + 1]
-                a, c = block[~stays], block[stays]
-                apart = (a**2).sum(1)[:, None] + (c**2).sum(1) - 2 * a @ c.T
-                linked = (apart <= _budget(cosine, block, unit.shape[1])) & (ids[~stays][:, None] != ids[stays])
-                left, right = np.nonzero(linked)
-                for i in range(0, len(left), PAIRS):
-                    at_left, at_right = left[i : i + PAIRS], right[i : i + PAIRS]
-                    x, y = np.flatnonzero(~stays)[at_left], np.flatnonzero(stays)[at_right]
-                    good = np.einsum("ij,ij->i", unit[x], unit[y]) >= cosine
-                    for before in earlier:
-                        good &= ((before[x] - before[y]) ** 2).sum(1) > _budget(cosine, before, unit.shape[1])
-                    linked[at_left, at_right] = good
-                if linked.any():
-                    n = linked @ rows["copies"].to_numpy()[stays]
-                    both = np.zeros((len(rows),) * 2, dtype=bool)
-                    both[np.ix_(~stays, stays)] = linked
-                    root = ids[linked_groups(both | both.T)]
-                    count = np.zeros(len(rows), dtype=np.int64)
-                    count[~stays] = n
-                    use = (count > 0) | (root != ids)
-                    out.append(pd.DataFrame({"id": ids[use], "n": count[use], "root": root[use]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                n = np.bincount(left, np.frombuffer(b.other_copies, np.int64)[right], b.n)
+                ids = b.no * tile + np.arange(b.n)
+                if not same:
+                    n = np.append(n, np.bincount(right, np.frombuffer(b.copies, np.int64)[left], b.other_n))
+                    ids = np.append(ids, b.other_no * tile + np.arange(b.other_n))
+                    right = right + b.n
+                use = np.flatnonzero(n)
+                at = np.zeros(len(ids), dtype=np.int64)
+                at[use] = np.arange(len(use))
+                both = np.zeros((len(use),) * 2, dtype=bool)
+                both[at[left], at[right]] = both[at[right], at[left]] = True
+                root = ids[use][linked_groups(both)]
+                yield pd.DataFrame({"id": ids[use], "n": n[use].astype(np.int64), "root": root})
 
     return run
 
 
-def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+def vector_blocks(packed: DataFrame, groups: int, tile: int = TILE) -> DataFrame:
+    """Blocks of the different vectors of each label and size, every vector in one of them.
+
+    ``packed`` has ``id, label, size, vector, key``; equal vectors are kept
+    once, with their smallest id and their number of copies.
+    """
+    kinds = packed.groupBy("label", "size", "key").agg(
+        F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")
+    )
+    blocks = kinds.coalesce(groups).sortWithinPartitions("label", "size").mapInPandas(_blocks(tile), BLOCK)
+    # the checkpoint fixes the numbers given to the blocks
+    return blocks.withColumn("no", F.monotonically_increasing_id()).checkpoint()
+
+
+def similar_vectors(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE) -> DataFrame:
     """Links of every row of (``id``, ``vector``, ``label``): ``id``, ``n_links``, ``component``.
 
     Only vectors of one label and size are compared.  Rows with a null label
@@ -132,38 +185,29 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         F.lit(False),
     )
     fit = vectors.filter(comparable).select("id", F.col("label").cast("string").alias("label"), F.size("vector").alias("size"), "vector")
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["vector"] = [(np.asarray(v, dtype=kind) + np.dtype(kind).type(0)).tobytes() for v in batch["vector"]]
-            yield batch
-
-    rows = fit.mapInPandas(pack, "id long, label string, size int, vector binary").checkpoint()
-    kinds = rows.groupBy("label", "size", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    # the checkpoint fixes the numbers given to the distinct vectors
-    kinds = kinds.withColumn("node", F.monotonically_increasing_id()).checkpoint()
-    cells = kinds.select("label", "size", "vector", "copies", F.col("node").alias("id")).mapInPandas(
-        _cells(cosine, kind), "label string, size int, block int, cell string, stays boolean, id long, copies long, vector binary"
-    )
-    tiles = cells.groupBy(*CELL).agg(F.ceil(F.count("*") / (2 * TILE)).cast("int").alias("tiles")).checkpoint()
-    place = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    spread = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    placed = cells.join(tiles, CELL).withColumn("own", place).withColumn("all", spread)
-    placed = placed.withColumn("tile", F.when(F.col("stays"), F.col("own")).otherwise(F.col("all"))).withColumn(
-        "other", F.when(F.col("stays"), F.col("all")).otherwise(F.col("own"))
-    )
-    found = by_tile(placed.drop("tiles", "own", "all"), [*CELL, "tile", "other"]).mapInPandas(
-        _links(cosine, kind), "id long, n long, root long"
-    ).checkpoint()
+    packed = fit.mapInPandas(_packed(kind), "id long, label string, size int, vector binary, key binary")
+    n_bytes = (fit.agg(F.sum("size")).first()[0] or 0) * np.dtype(kind).itemsize
+    blocks = vector_blocks(packed, max(GROUPS, math.ceil(n_bytes / GROUP_BYTES)), tile)
+    others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in ("label", "size", "n", "copies", "vectors", "no")])
+    # of the two orders of a pair of blocks, either is taken about as often, which spreads the pairs over the tasks
+    ahead, odd = F.col("no") < F.col("other_no"), (F.col("no") + F.col("other_no")) % 2 == 1
+    once = (F.col("no") == F.col("other_no")) | ((F.col("no") != F.col("other_no")) & (ahead == odd))
+    alike = (F.col("label") == F.col("other_label")) & (F.col("size") == F.col("other_size"))
+    # this join reads the stored blocks again for each group instead of shuffling copies of them
+    pairs = blocks.drop("keys", "first").join(others.hint("shuffle_replicate_nl"), alike & once)
+    found = pairs.mapInPandas(_links(cosine, kind, tile), "id long, n long, root long").checkpoint()
     counts = found.groupBy(F.col("id").alias("node")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.select("id", "root")).withColumnRenamed("id", "node")
-    kinds = kinds.join(counts, "node", "left").join(groups, "node", "left").select(
-        "label", "size", "vector", "first",
+    members = blocks.drop("vectors").mapInPandas(
+        _members(tile), "node long, label string, size int, key binary, first long, copies long"
+    )
+    kinds = members.join(counts, "node", "left").join(groups, "node", "left").select(
+        "label", "size", "key", "first",
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("group"),
     ).checkpoint()
     kinds = kinds.join(kinds.groupBy("group").agg(F.min("first").alias("component")), "group")
-    linked = rows.join(kinds, ["label", "size", "vector"]).select("id", "n_links", "component")
+    linked = packed.select("id", "label", "size", "key").join(kinds, ["label", "size", "key"]).select("id", "n_links", "component")
     alone = vectors.filter(~comparable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     return linked.unionByName(alone)
 

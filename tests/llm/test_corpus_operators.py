@@ -293,6 +293,21 @@ def test_similar_vectors_equal_brute_force(spark, vectors):
     assert similar_vectors.similar_vectors(again.filter("false")).count() == 0
 
 
+def test_similar_vectors_are_stored_once_however_many_blocks_meet(spark, vectors):
+    rows, _ = vectors
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows.tolist())], "id long, vector array<double>, label int")
+    linked = (unit := rows / np.linalg.norm(rows, axis=1)[:, None]) @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    group = similar_vectors.linked_groups(linked)
+    out = {r["id"]: (r["n_links"], r["component"]) for r in similar_vectors.similar_vectors(table, tile=4).collect()}
+    assert out == {i: (linked[i].sum(), group[i]) for i in range(len(rows))}
+    packed = table.selectExpr("id", "string(label) label", "size(vector) size", "binary(string(vector)) vector")
+    packed = packed.withColumn("key", F.unhex(F.md5("vector")))
+    blocks = similar_vectors.vector_blocks(packed, 2, tile=4).select("n").collect()
+    assert len(blocks) > 10
+    assert sum(b["n"] for b in blocks) == len({tuple(v) for v in rows.tolist()})
+
+
 def test_nearest_vectors_equal_brute_force(spark, vectors):
     rows, values = vectors
     table = spark.createDataFrame(list(enumerate(values)), "id long, vector array<double>")
