@@ -1,11 +1,13 @@
 """Suggestion jobs against plain-Python statements of what they return."""
 
 import math
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from quire.plans import discovery_jobs, topic_jobs
 from tests import brute
@@ -76,6 +78,16 @@ def test_suggest_compound_phrases(spark):
     assert all(r["has_rule"] == (" ".join(p) in joined) for p, r in got.items())
 
 
+def test_word_pairs_of_a_long_page(spark):
+    """A page with very many different pairs takes time in proportion to its length."""
+    n = 200_000
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.concat(F.lit("w"), i.cast("string"))), " ")
+    pages = spark.range(1).select(F.concat(text, F.lit(" w1 w2  w3, w4")).alias("text"))
+    start = time.monotonic()
+    assert pages.select(F.size(discovery_jobs.neighbour_pairs("text"))).first()[0] == n
+    assert time.monotonic() - start < 30
+
+
 def test_suggest_topic_terms(spark, page_toks):
     rows = defaultdict(list)
     for r in brute.load(data_dir(D), "word_vectors").itertuples():
