@@ -208,12 +208,13 @@ def keyword_in_context(spark: SparkSession, tables_dir: str, width: int = 5) ->
     token_no, party, dictionary, topic, pattern, keyword, before, after``.
     """
     c = Corpus(spark, tables_dir)
-    toks = c.page_tokens().filter(F.col("party").isNotNull())
+    every = materialize(c.page_word_tokens().filter(F.col("party").isNotNull()), "page_words")
+    toks = remove_stop_words(every, c.stop_lexicon)
     matches = topics.pattern_matches(toks, c.dictionary)
     hits = toks.join(matches, "word").select(
         "doc_id", "unit_no", "token_no", "party", "dictionary", "topic", "pattern", F.col("word").alias("keyword")
     )
-    contexts = topics.keyword_contexts(hits, c.page_word_tokens(), width)
+    contexts = topics.keyword_contexts(hits, every, width)
     return hits.join(contexts, ["doc_id", "unit_no", "token_no"], "left").select(
         *hits.columns,
         F.coalesce("before", F.lit("")).alias("before"),

@@ -1,6 +1,7 @@
 """Keyword-in-context rows equal a plain-Python scan of every page."""
 
 from quire.plans import topic_jobs
+from quire.plans.corpus import Corpus
 from tests import brute
 from tests.conftest import data_dir
 
@@ -37,3 +38,11 @@ def test_keyword_in_context(spark):
 def test_zero_width_gives_empty_context(spark):
     rows = topic_jobs.keyword_in_context(spark, data_dir("sf0.001"), width=0).collect()
     assert rows and all(r["before"] == "" and r["after"] == "" for r in rows)
+
+
+def test_pages_are_cut_once(spark, monkeypatch):
+    """Hits and their neighbours come from the same stored words."""
+    calls, cut = [], Corpus.pages
+    monkeypatch.setattr(Corpus, "pages", lambda c: calls.append(1) or cut(c))
+    assert topic_jobs.keyword_in_context(spark, data_dir("sf0.001")).count() > 0
+    assert len(calls) == 1
