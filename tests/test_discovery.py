@@ -50,6 +50,19 @@ def test_similar_manifestos(spark, page_toks, monkeypatch, block):
     assert all(got[p][0] == expected[p][0] and math.isclose(got[p][1], expected[p][1], abs_tol=1e-9) for p in got)
 
 
+@pytest.mark.parametrize("block", [40, 1])
+def test_documents_are_stored_once_however_many_blocks_they_meet(spark, monkeypatch, block):
+    monkeypatch.setattr(discovery_jobs, "BLOCK_DOCUMENTS", block)
+    weights = spark.range(400).selectExpr("id % 40 AS doc_id", "concat('w', id div 40) AS word", "id + 0.5D AS n")
+    blocks = discovery_jobs.document_blocks(weights).collect()
+    assert len(blocks) > 20 if block == 1 else len(blocks) <= 2
+    found = []
+    for b in blocks:
+        docs, place, word, weight = (np.frombuffer(b[c], t) for c, t in (("documents", "i8"), ("place", "i4"), ("word", "i4"), ("weight", "f8")))
+        found += zip(docs[place].tolist(), word.tolist(), weight.tolist())
+    assert sorted(found) == sorted((i % 40, i // 40, i + 0.5) for i in range(400))
+
+
 def test_suggest_compound_phrases(spark):
     texts, party = brute.doc_texts(data_dir(D))
     rules = brute.load_rules(data_dir(D), "repair")
